@@ -56,7 +56,7 @@ def plain_int(text: Column | str) -> Column:
 def iso_date(text: Column | str) -> Column:
     """A valid ``yyyy-MM-dd`` calendar date, else null."""
     c = _col(text)
-    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def text_before(text: Column | str, sep: str) -> Column:
