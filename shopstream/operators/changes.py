@@ -234,7 +234,8 @@ def captured_orders(flat: DataFrame) -> DataFrame:
     return shape_orders(latest)
 
 
-def shape_orders(latest: DataFrame) -> DataFrame:
+def shape_orders(latest: DataFrame, *extra: str) -> DataFrame:
+    """Mask the phone, parse the amount and split the creation time; ``extra`` columns are kept."""
     return latest.select(
         "id",
         "user_id",
@@ -248,6 +249,7 @@ def shape_orders(latest: DataFrame) -> DataFrame:
         create_date("create_time").alias("create_date"),
         create_hour("create_time").alias("create_hour"),
         "seq",
+        *extra,
     )
 
 

@@ -6,6 +6,8 @@ Reads select only the columns a job uses, so Parquet column pruning applies.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_POSTS = "log_posts"
@@ -43,5 +45,10 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if os.path.isfile(path):
+        # A file source watches folders: a table stored as one file is read
+        # from its folder, filtered to its name.
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     df = reader.parquet(path)
     return df.select(*columns) if columns else df
