@@ -143,12 +143,13 @@ def build_sales(
     )
 
 
-def enrich_pairs(pairs: DataFrame, users: DataFrame, as_of: str = AGE_AS_OF) -> DataFrame:
+def enrich_pairs(pairs: DataFrame, users: DataFrame, as_of: str = AGE_AS_OF, keep: tuple[str, ...] = ()) -> DataFrame:
     """Shape joined pairs into sale rows and add the buyer as of the later entry's seq.
 
     The user version is the one with ``seq < S <= next_seq``, where ``S`` is
     the larger seq of the pair's two entries: an equi-join on the user id with
-    a range condition, at most one match per pair.
+    a range condition, at most one match per pair.  ``keep`` names columns of
+    ``pairs`` passed through unchanged after the sale columns.
     """
     p = pairs.select(
         F.col("d_id").alias("order_detail_id"),
@@ -161,6 +162,7 @@ def enrich_pairs(pairs: DataFrame, users: DataFrame, as_of: str = AGE_AS_OF) ->
         F.col("d_sku_name").alias("sku_name"),
         create_date("o_create_time").alias("dt"),
         F.greatest("o_seq", "d_seq").alias("_s"),
+        *keep,
     )
     u = users.select(
         F.col("id").alias("_uid"), F.col("seq").alias("_useq"), F.col("next_seq").alias("_unext"),
@@ -187,6 +189,7 @@ def enrich_pairs(pairs: DataFrame, users: DataFrame, as_of: str = AGE_AS_OF) ->
         "sku_price",
         "sku_name",
         "dt",
+        *keep,
     )
 
 

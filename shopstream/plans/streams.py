@@ -14,6 +14,7 @@ from shopstream.session import run_dir
 from shopstream.streaming import alerts as SA
 from shopstream.streaming import dau as SD
 from shopstream.streaming import orders as SO
+from shopstream.streaming import sales as SS
 
 REPORT_DATE = "2026-02-14"
 
@@ -57,3 +58,17 @@ def coupon_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "coupon_alert_stream")
     paths = SA.run_alert_stream(spark, base_dir, out)
     return SA.read_alerts(spark, paths["alerts"])
+
+
+def sale_detail_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The sale table as the streaming join, enrichment and upsert leave it."""
+    out = run_dir(spark, "sale_detail_build")
+    paths = SS.run_sale_build(spark, base_dir, out)
+    return SS.read_sales(spark, paths["sales"])
+
+
+def sale_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The token index stored with the streamed sale table."""
+    out = run_dir(spark, "sale_token_index")
+    paths = SS.run_sale_build(spark, base_dir, out)
+    return SS.read_index(spark, paths["index"], paths["sales"])

@@ -10,6 +10,7 @@ from shopstream.plans import activity, alerts, changes, streams
 from shopstream.streaming import alerts as SA
 from shopstream.streaming import dau as SD
 from shopstream.streaming import orders as SO
+from shopstream.streaming import sales as SS
 from tests.helpers import data_dir, spark_rows
 
 
@@ -72,3 +73,23 @@ def test_alert_stream_many_batches(spark):
     want = spark_rows(alerts.coupon_alerts_throttled(spark, base))
     assert want
     assert spark_rows(SA.read_alerts(spark, paths["alerts"])) == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_sale_stream_equals_batch(spark, dataset):
+    from shopstream.plans import sales
+    base = data_dir(dataset)
+    want = spark_rows(sales.sale_detail_rows(spark, base))
+    assert want
+    assert spark_rows(streams.sale_detail_build(spark, base)) == want
+
+
+def test_sale_stream_many_batches(spark):
+    from shopstream.plans import sales
+    base = data_dir("sf0.01")
+    split = split_table(spark, base, "change_log", "seq", 4)
+    out = tempfile.mkdtemp(prefix="run-sales-")
+    paths = SS.run_sale_build(spark, split, out, max_files_per_trigger=1)
+    assert spark_rows(SS.read_sales(spark, paths["sales"])) == spark_rows(sales.sale_detail_rows(spark, base))
+    index = spark_rows(SS.read_index(spark, paths["index"], paths["sales"]))
+    assert index == spark_rows(sales.sale_token_index(spark, base))
