@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.session import run_dir
 from shopstream.streaming import alerts as SA
+from shopstream.streaming import collector as SC
+from shopstream.streaming import counters as SN
+from shopstream.streaming import exports as SE
 from shopstream.streaming import dau as SD
 from shopstream.streaming import orders as SO
 from shopstream.streaming import sales as SS
@@ -72,3 +75,28 @@ def sale_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "sale_token_index")
     paths = SS.run_sale_build(spark, base_dir, out)
     return SS.read_index(spark, paths["index"], paths["sales"])
+
+
+def collect_app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Routed messages as the collector job writes them (every raw post is also archived)."""
+    out = run_dir(spark, "collect_app_logs")
+    paths = SC.run_collector(spark, base_dir, out)
+    return SC.read_messages(spark, paths["topics"])
+
+
+def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word counts as the streaming count holds them after the last trigger."""
+    out = run_dir(spark, "running_word_count")
+    return SN.read_counts(spark, SN.running_word_count(spark, base_dir, out), SN.WORD_SCHEMA, "word")
+
+
+def running_channel_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch counts per channel as the streaming job stores them."""
+    out = run_dir(spark, "running_channel_counts")
+    return SN.read_counts(spark, SN.running_channel_count(spark, base_dir, out), SN.CHANNEL_SCHEMA, "ch")
+
+
+def launch_document_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launch documents as appended to the document folder."""
+    out = run_dir(spark, "launch_document_append")
+    return SE.read_docs(spark, SE.run_document_append(spark, base_dir, out))

@@ -11,6 +11,8 @@ from shopstream.streaming import alerts as SA
 from shopstream.streaming import dau as SD
 from shopstream.streaming import orders as SO
 from shopstream.streaming import sales as SS
+from shopstream.streaming import collector as SC
+from shopstream.streaming import counters as SN
 from tests.helpers import data_dir, spark_rows
 
 
@@ -93,3 +95,47 @@ def test_sale_stream_many_batches(spark):
     assert spark_rows(SS.read_sales(spark, paths["sales"])) == spark_rows(sales.sale_detail_rows(spark, base))
     index = spark_rows(SS.read_index(spark, paths["index"], paths["sales"]))
     assert index == spark_rows(sales.sale_token_index(spark, base))
+
+
+def test_collector_stream(spark):
+    base = data_dir("odd")
+    split = split_table(spark, base, "log_posts", "post_id", 3)
+    out = tempfile.mkdtemp(prefix="run-collect-")
+    paths = SC.run_collector(spark, split, out, max_files_per_trigger=1)
+    got = SC.read_messages(spark, paths["topics"])
+    want = activity.collect_app_logs(spark, base)
+    assert spark_rows(got.drop("message")) == spark_rows(want.drop("message"))
+    # The archive keeps every raw post, valid or not, repeated rows included.
+    raw = spark.read.parquet(f"{base}/log_posts.parquet")
+    assert SC.read_archive(spark, paths["archive"]).count() == raw.count()
+
+
+def test_decoder_stream_quarantine(spark):
+    base = data_dir("odd")
+    split = split_table(spark, base, "log_posts", "post_id", 2)
+    out = tempfile.mkdtemp(prefix="run-decode-")
+    paths = SC.run_decoder(spark, split, "startup", out, max_files_per_trigger=1)
+    from shopstream.operators import logs as L
+    got = SC.read_decoded(spark, paths["rows"], L.LAUNCH_COLUMNS)
+    assert spark_rows(got) == spark_rows(activity.decode_launches(spark, base))
+    reasons = {r["reason"] for r in SC.quarantine_counts(spark, paths["quarantine"]).collect()}
+    assert {"null_body", "not_object"} <= reasons
+
+
+def test_running_counts_streams(spark):
+    from shopstream.plans import ticks
+    base = data_dir("odd")
+    assert spark_rows(streams.running_word_count(spark, base)) == spark_rows(ticks.running_word_count(spark, base))
+    split = split_table(spark, base, "log_posts", "post_id", 3)
+    out = tempfile.mkdtemp(prefix="run-channels-")
+    table = SN.running_channel_count(spark, split, out, max_files_per_trigger=1)
+    got = SN.read_counts(spark, table, SN.CHANNEL_SCHEMA, "ch")
+    assert spark_rows(got) == spark_rows(alerts.running_channel_counts(spark, base))
+
+
+def test_document_append_stream(spark):
+    import json
+    base = data_dir("sf0.01")
+    got = {r["seq"]: json.loads(r["doc"]) for r in streams.launch_document_append(spark, base).collect()}
+    want = {r["seq"]: json.loads(r["doc"]) for r in alerts.launch_documents(spark, base).collect()}
+    assert got and got == want
