@@ -79,7 +79,7 @@ def image_map(image: Column) -> Column:
     kept = F.filter(
         rev,
         lambda e, i: e["name"].isNotNull()
-        & ~F.exists(F.slice(rev, 1, i), lambda x: x["name"] == e["name"]),
+        & ~F.exists(F.slice(rev, 1, i), lambda x: x["name"].eqNullSafe(e["name"])),
     )
     entries = F.transform(F.reverse(kept), lambda e: F.struct(e["name"].alias("key"), e["value"].alias("value")))
     return F.map_from_entries(entries)
