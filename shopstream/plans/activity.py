@@ -168,3 +168,49 @@ SELECT log_date, dimension, value, count(*) AS devices FROM (
   UNION ALL SELECT log_date, 'area', area FROM firsts
 ) GROUP BY ALL
 """
+
+
+_POSTS_SQL = """
+WITH b AS (
+  SELECT post_id, body, epoch_us(recv_ts) // 1000 AS ts,
+         strftime(make_timestamp(epoch_us(recv_ts) + 28800000000), '%Y-%m-%d') AS log_date,
+         CASE WHEN json_valid(body) AND json_type(body::JSON) = 'OBJECT' THEN body::JSON END AS j
+  FROM log_posts
+)
+"""
+
+# Activity sessions per device split by 30 minutes of silence.
+DEVICE_SESSIONS_SQL = _POSTS_SQL + """
+, a AS (
+  SELECT DISTINCT post_id AS seq, j->>'mid' AS mid, j->>'uid' AS uid, ts,
+         coalesce(json_type(j->'type') = 'VARCHAR' AND j->>'type' = 'startup', false) AS is_launch
+  FROM b WHERE j IS NOT NULL AND json_type(j->'mid') = 'VARCHAR' AND j->>'mid' <> ''
+),
+g AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 1800000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY mid ORDER BY ts, seq) AS sid
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY mid ORDER BY ts, seq) AS prev FROM a)
+)
+SELECT mid, min(ts) AS session_start, max(ts) AS last_ts, count(*) AS posts,
+       count(*) FILTER (WHERE is_launch) AS launches, count(*) FILTER (WHERE NOT is_launch) AS actions,
+       count(DISTINCT uid) AS users
+FROM g GROUP BY mid, sid
+"""
+
+# Daily quality counts of the raw log stream.
+LOG_POST_QUALITY_SQL = _POSTS_SQL + """
+, r AS (SELECT log_date, count(*) AS rows FROM b GROUP BY log_date),
+p AS (SELECT DISTINCT ON (post_id) * FROM b),
+f AS (SELECT body, min(post_id) AS first_post FROM p WHERE body IS NOT NULL GROUP BY body)
+SELECT p.log_date, r.rows, count(*) AS posts,
+       count(*) FILTER (WHERE j IS NULL) AS malformed,
+       count(*) FILTER (WHERE j IS NOT NULL AND NOT coalesce(json_type(j->'mid') = 'VARCHAR' AND j->>'mid' <> '', false)) AS no_device,
+       count(*) FILTER (WHERE f.first_post < p.post_id) AS resent
+FROM p JOIN r USING (log_date) LEFT JOIN f ON f.body = p.body
+GROUP BY p.log_date, r.rows
+"""
+
+# First launch per device and date with all its fields.
+DAU_STREAM_SQL = CALENDAR_SQL + """
+SELECT log_date, mid, log_hour, seq, uid, appid, area, os, ch, type, vs, ts FROM firsts
+"""

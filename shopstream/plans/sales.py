@@ -113,7 +113,8 @@ _PAIRS = _FLAT_CTE + f"""
 d AS (
   SELECT * FROM (
     SELECT {_img('id')} AS id, {_img('order_id')} AS order_id, {_img('sku_id')} AS sku_id,
-           {_img('sku_name')} AS sku_name, {_img('order_price')} AS order_price, seq, row_pos, change_ts,
+           {_img('sku_name')} AS sku_name, {_img('order_price')} AS order_price, {_img('sku_num')} AS sku_num,
+           seq, row_pos, change_ts,
            row_number() OVER (PARTITION BY {_img('id')} ORDER BY seq DESC, row_pos DESC) AS rn
     FROM flat WHERE topic = 'order_detail'
   ) WHERE rn = 1 AND id IS NOT NULL
@@ -250,3 +251,27 @@ SELECT CAST(position AS INT) AS position, order_detail_id, order_id, sku_name, s
   SELECT *, row_number() OVER (ORDER BY ntok, order_detail_id) AS position FROM hits
 ) WHERE position BETWEEN 21 AND 40
 """
+
+# Distinct name tokens of every sale row.
+SALE_TOKEN_INDEX_SQL = SALES_SQL + f"""
+SELECT DISTINCT dt, unnest({_TOKENS.format(x="sku_name")}) AS token, order_detail_id FROM sales
+"""
+
+# Ten items with most revenue per order creation date.
+TOP_SELLING_SKUS_SQL = _PAIRS + f"""
+, sold AS (
+  SELECT split_part(o.create_time, ' ', 1) AS create_date, d.sku_id, d.sku_name, d.seq, d.row_pos,
+         {_money('d.order_price')} AS price, TRY_CAST(d.sku_num AS BIGINT) AS units
+  FROM d JOIN o ON d.order_id = o.id
+  WHERE regexp_full_match(d.order_price, '-?[0-9]+(\\.[0-9]+)?') AND regexp_full_match(d.sku_num, '-?[0-9]+')
+    AND o.create_time IS NOT NULL
+),
+per AS (
+  SELECT create_date, sku_id, CAST(sum(units) AS BIGINT) AS units, CAST(sum(price * units) AS DECIMAL(38,2)) AS revenue,
+         arg_max(sku_name, seq * 100000 + row_pos) AS sku_name
+  FROM sold GROUP BY create_date, sku_id
+)
+SELECT create_date, CAST(rank AS INT) AS rank, sku_id, sku_name, units, revenue FROM (
+  SELECT *, row_number() OVER (PARTITION BY create_date ORDER BY revenue DESC, sku_id) AS rank FROM per
+) WHERE rank <= 10
+"""

@@ -133,3 +133,21 @@ SELECT key, count(*) AS cnt, sum(value)::BIGINT AS total,
        CAST(trunc(sum(value)::BIGINT / count(*)) AS BIGINT) AS avg
 FROM keyed_ints WHERE value IS NOT NULL GROUP BY key
 """
+
+# Weights per key over tumbling, sliding and session windows.
+TICK_WINDOW_SUMS_SQL = _TICKS + """
+, g AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR ts - prev > 4000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY key ORDER BY ts, line_no) AS sid
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY key ORDER BY ts, line_no) AS prev FROM ticks)
+)
+SELECT 'tumbling' AS kind, key, (ts // 5000) * 5000 AS window_start, (ts // 5000) * 5000 + 5000 AS window_end,
+       CAST(sum(n) AS BIGINT) AS total
+FROM ticks GROUP BY key, ts // 5000
+UNION ALL
+SELECT 'sliding', key, ws, ws + 4000, CAST(sum(n) AS BIGINT) FROM (
+  SELECT *, unnest([(ts // 2000) * 2000 - 2000, (ts // 2000) * 2000]) AS ws FROM ticks
+) GROUP BY key, ws
+UNION ALL
+SELECT 'session', key, min(ts), max(ts) + 4000, CAST(sum(n) AS BIGINT) FROM g GROUP BY key, sid
+"""
