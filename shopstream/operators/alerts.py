@@ -33,24 +33,33 @@ def _is_coupon() -> Column:
 
 
 def _judge(grouped_rows: DataFrame, keys: list[str], min_users: int) -> DataFrame:
+    """Keys of the alerting groups.
+
+    One hash aggregation with small fixed-size state per group: the count of
+    distinct coupon accounts and a click flag.  No sets are built here, so the
+    pass stays in generated code however many groups there are.
+    """
     stats = grouped_rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("uid")))).alias("uids"),
-        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("itemid")))).alias("item_ids"),
+        F.count_distinct(F.when(_is_coupon(), F.col("uid"))).alias("_users"),
         F.bool_or(F.col("evid").eqNullSafe(CLICK)).alias("_clicked"),
     )
-    return stats.where((F.size("uids") >= min_users) & ~F.col("_clicked")).drop("_clicked")
+    return stats.where((F.col("_users") >= min_users) & ~F.col("_clicked")).select(*keys)
 
 
 def _evidence(grouped_rows: DataFrame, alerting: DataFrame, keys: list[str]) -> DataFrame:
-    rows = grouped_rows.join(alerting.select(*keys), keys, "left_semi")
-    ev = rows.groupBy(*keys).agg(F.collect_set(F.struct("ts", "seq", "evid")).alias("_ev"))
-    return ev.select(*keys, F.transform(F.sort_array("_ev"), lambda x: x["evid"]).alias("events"))
+    """Sorted coupon accounts and items and the time-ordered actions of the alerting groups."""
+    rows = grouped_rows.join(alerting, keys, "left_semi")
+    ev = rows.groupBy(*keys).agg(
+        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("uid")))).alias("uids"),
+        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("itemid")))).alias("item_ids"),
+        F.collect_set(F.struct("ts", "seq", "evid")).alias("_ev"),
+    )
+    return ev.select(*keys, "uids", "item_ids", F.transform(F.sort_array("_ev"), lambda x: x["evid"]).alias("events"))
 
 
 def coupon_abuse(grouped_rows: DataFrame, keys: list[str], min_users: int = MIN_USERS) -> DataFrame:
     """Alerting groups of ``grouped_rows`` by ``keys``: ``uids, item_ids, events``."""
-    alerting = _judge(grouped_rows, keys, min_users)
-    return alerting.join(_evidence(grouped_rows, alerting, keys), keys)
+    return _evidence(grouped_rows, _judge(grouped_rows, keys, min_users), keys)
 
 
 def coupon_abuse_daily(actions: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
