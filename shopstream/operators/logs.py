@@ -111,6 +111,12 @@ def decode_activity(posts: DataFrame, distinct_posts: bool = True) -> DataFrame:
     return rows.dropDuplicates(["seq"]) if distinct_posts else rows
 
 
+def quarantine_counts(posts: DataFrame) -> DataFrame:
+    """Posts that neither decoder accepts, counted per reason (each post_id once)."""
+    rejected = decode_posts(posts).where(F.col("reason").isNotNull()).select("seq", "reason")
+    return rejected.dropDuplicates(["seq"]).groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
+
+
 def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
     """The collector: stamp each JSON-object body with its arrival time and route it.
 

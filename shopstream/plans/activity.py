@@ -47,6 +47,11 @@ def log_post_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.post_quality(posts(spark, base_dir))
 
 
+def quarantined_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts the decoders set aside, per reason (each post once)."""
+    return L.quarantine_counts(posts(spark, base_dir))
+
+
 def dau_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active devices per date and hour of their first launch."""
     return A.dau_hourly(A.first_launches(launches(spark, base_dir, distinct_posts=False)))
@@ -214,3 +219,14 @@ GROUP BY p.log_date, r.rows
 DAU_STREAM_SQL = CALENDAR_SQL + """
 SELECT log_date, mid, log_hour, seq, uid, appid, area, os, ch, type, vs, ts FROM firsts
 """
+
+# Posts set aside by the decoders, per reason.
+QUARANTINED_POSTS_SQL = _POSTS_SQL + """
+SELECT reason, count(*) AS posts FROM (
+  SELECT DISTINCT post_id, CASE
+    WHEN body IS NULL THEN 'null_body'
+    WHEN j IS NULL THEN 'not_object'
+    WHEN NOT coalesce(json_type(j->'mid') = 'VARCHAR' AND j->>'mid' <> '', false) THEN 'no_device'
+  END AS reason FROM b
+) WHERE reason IS NOT NULL GROUP BY reason
+"""

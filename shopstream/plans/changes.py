@@ -35,6 +35,11 @@ def route_db_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.route_changes(changes(spark, base_dir))
 
 
+def dropped_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change entries sent nowhere, per table and event type."""
+    return C.dropped_counts(changes(spark, base_dir))
+
+
 def flatten_db_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One message per changed row of a kept entry, its after-image as a map."""
     return flat(spark, base_dir, distinct_entries=True)
@@ -114,6 +119,11 @@ ROUTE_DB_CHANGES_SQL = ROUTED_SQL + """
 SELECT seq, change_ts, topic, CAST(len(rows) AS INT) AS n_rows FROM routed WHERE topic IS NOT NULL
 """
 
+# Entries sent nowhere, per table and event type.
+DROPPED_CHANGE_COUNTS_SQL = ROUTED_SQL + """
+SELECT table_name, event_type, count(*) AS entries FROM routed WHERE topic IS NULL GROUP BY ALL
+"""
+
 _FLAT_CTE = ROUTED_SQL + """
 , flat AS (
   SELECT seq, topic, change_ts, CAST(generate_subscripts(rows, 1) - 1 AS INT) AS row_pos, unnest(rows) AS r

@@ -151,3 +151,9 @@ SELECT 'sliding', key, ws, ws + 4000, CAST(sum(n) AS BIGINT) FROM (
 UNION ALL
 SELECT 'session', key, min(ts), max(ts) + 4000, CAST(sum(n) AS BIGINT) FROM g GROUP BY key, sid
 """
+
+# Lines that are not ticks.
+REJECTED_TICK_LINES_SQL = """
+SELECT count(*) AS rejected FROM (SELECT string_split(line, ' ') AS f FROM tick_lines)
+WHERE NOT coalesce(len(f) >= 2 AND regexp_full_match(f[2], '[0-9]{1,18}'), false)
+"""

@@ -18,6 +18,9 @@ CASES = [
     (reports.realtime_hourly_map, reports.REALTIME_HOURLY_MAP_SQL),
     (reports.hourly_vs_yesterday, reports.HOURLY_VS_YESTERDAY_SQL),
     (reports.day_over_day_change, reports.DAY_OVER_DAY_CHANGE_SQL),
+    (changes.dropped_change_counts, changes.DROPPED_CHANGE_COUNTS_SQL),
+    (ticks.rejected_tick_lines, ticks.REJECTED_TICK_LINES_SQL),
+    (activity.quarantined_posts, activity.QUARANTINED_POSTS_SQL),
 ]
 
 
