@@ -5,10 +5,11 @@ on that date on the shop clock.  Its first launch of the date is the launch
 with the smallest ``(ts, seq)``; it decides the hour and the dimensions the
 device is counted under.
 
-First launches are found with ``min_by`` in a grouped aggregate, which
-combines map-side before the shuffle, instead of ranking rows per device in
-a window: a kiosk device with a large share of all launches then costs one
-partial row per task, not one giant sorted partition.
+First launches are found with grouped aggregates (``min`` of the time where
+only the hour matters, ``min_by`` where the whole first row is needed),
+which combine map-side before the shuffle, instead of ranking rows per
+device in a window: a kiosk device with a large share of all launches then
+costs one partial row per task, not one giant sorted partition.
 """
 
 from __future__ import annotations
@@ -43,6 +44,18 @@ def first_launches(launches: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS)
     )
 
 
+def first_launch_hours(launches: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
+    """``(log_date, mid, log_hour)`` of each device's first launch per date.
+
+    Only the time of the first launch decides its hour, so the earliest ``ts``
+    is enough: a fixed-width ``min`` runs as a hash aggregation, where the
+    full first row (``min_by`` of a struct) needs a sort-based one.
+    """
+    dated = launches.select("mid", "ts", local_date("ts", offset_hours).alias("log_date"))
+    first = dated.groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
+    return first.select("log_date", "mid", local_hour("ts", offset_hours).alias("log_hour"))
+
+
 def dau_hourly(first: DataFrame) -> DataFrame:
     """Devices per ``(log_date, log_hour)`` of their first launch that date."""
     return first.groupBy("log_date", "log_hour").agg(F.count(F.lit(1)).alias("dau"))
@@ -132,13 +145,16 @@ def dau_approx(
 def device_sessions(activity: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
     """Activity sessions per device, split by more than ``gap_ms`` of silence.
 
-    Input: ``seq, kind, mid, uid, ts`` of launches and actions.  Output per
+    Input: ``seq, kind, mid, uid, ts`` of launches and actions; redelivered
+    copies of a post may be present.  Copies share device and time, so they
+    fall into the same partial session, where posts are counted by distinct
+    post id; no separate de-duplication shuffle is needed.  Output per
     session: first and last ts, posts, launches, actions and distinct
     non-null accounts.
     """
     partial = {
-        "_posts": F.count(F.lit(1)),
-        "_launches": F.count_if(F.col("kind") == "startup"),
+        "_posts": F.count_distinct("seq"),
+        "_launches": F.count_distinct(F.when(F.col("kind") == "startup", F.col("seq"))),
         "_users": F.collect_set("uid"),
     }
     merge = {

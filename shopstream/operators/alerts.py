@@ -5,8 +5,9 @@ window), three or more distinct accounts take coupons and no action is an
 item click.  Alerts carry the sorted account and item sets and the actions
 in time order as evidence.
 
-Groups are judged in two passes.  The first keeps only small per-group
-state (the coupon account set and a click flag) and combines it map-side;
+Groups are judged in two passes.  The first keeps only fixed-size state per
+group (the number of distinct coupon accounts and a click flag) in a hash
+aggregation that combines map-side;
 the second collects evidence only for the groups that alert, reached by an
 equi-join on the group key.  Exact copies of a post collapse inside the
 sets, so no separate de-duplication shuffle is needed.

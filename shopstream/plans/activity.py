@@ -54,7 +54,7 @@ def quarantined_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dau_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active devices per date and hour of their first launch."""
-    return A.dau_hourly(A.first_launches(launches(spark, base_dir, distinct_posts=False)))
+    return A.dau_hourly(A.first_launch_hours(launches(spark, base_dir, distinct_posts=False)))
 
 
 def dau_total(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
@@ -64,7 +64,7 @@ def dau_total(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> Dat
 
 def dau_cumulative_hourly(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Running total of active devices through the hours of the report date."""
-    return A.dau_cumulative_hourly(A.first_launches(launches(spark, base_dir, distinct_posts=False)), day)
+    return A.dau_cumulative_hourly(A.first_launch_hours(launches(spark, base_dir, distinct_posts=False)), day)
 
 
 def new_devices_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def dau_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Activity sessions per device split by 30 minutes of silence."""
-    return A.device_sessions(L.decode_activity(posts(spark, base_dir)))
+    return A.device_sessions(L.decode_activity(posts(spark, base_dir), distinct_posts=False))
 
 
 # DuckDB statement of the launch decoding over the raw ``log_posts`` table;

@@ -31,7 +31,7 @@ def realtime_totals(spark: SparkSession, base_dir: str, day: str = REPORT_DATE)
 
 def _hourlies(spark: SparkSession, base_dir: str):
     lz = launches(spark, base_dir, distinct_posts=False)
-    return A.dau_hourly(A.first_launches(lz)), O.gmv_hourly(orders(spark, base_dir))
+    return A.dau_hourly(A.first_launch_hours(lz)), O.gmv_hourly(orders(spark, base_dir))
 
 
 def realtime_hourly_map(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
