@@ -64,3 +64,17 @@ def sliding_starts(ms: Column | str, size_ms: int, slide_ms: int) -> Column:
     n = -(-size_ms // slide_ms)
     starts = F.sequence(last - F.lit((n - 1) * slide_ms), last, F.lit(slide_ms).cast("bigint"))
     return F.filter(starts, lambda s: s + F.lit(size_ms) > c)
+
+
+def local_day_bounds(day: str, offset_hours: float = SHOP_OFFSET_HOURS) -> tuple[Column, Column]:
+    """UTC instants ``[start, end)`` of calendar ``day`` on a clock at a fixed UTC offset.
+
+    A filter on a raw timestamp column between these bounds is pushed to the
+    Parquet scan, where row groups of other days are skipped by their
+    min/max statistics.
+    """
+    offset_us = int(offset_hours * MS_PER_HOUR * 1000)
+    days = F.unix_date(F.lit(day).cast("date"))
+    start = F.timestamp_micros(days.cast("bigint") * (MS_PER_DAY * 1000) - offset_us)
+    end = F.timestamp_micros((days.cast("bigint") + 1) * (MS_PER_DAY * 1000) - offset_us)
+    return start, end

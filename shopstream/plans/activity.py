@@ -7,6 +7,9 @@ Each job takes ``(spark, base_dir)`` and reads ``log_posts`` from
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopstream.functions.time import local_day_bounds
 
 from shopstream.operators import activity as A
 from shopstream.operators import logs as L
@@ -15,12 +18,20 @@ from shopstream.sources.tables import LOG_POSTS, read_table
 REPORT_DATE = "2026-02-14"
 
 
-def posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, LOG_POSTS, "post_id", "recv_ts", "body")
+def posts(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+    """Raw posts; with ``day``, only those that arrived on that shop-clock date.
+
+    The date filter is a range on ``recv_ts``, which reaches the Parquet scan.
+    """
+    df = read_table(spark, base_dir, LOG_POSTS, "post_id", "recv_ts", "body")
+    if day is not None:
+        start, end = local_day_bounds(day)
+        df = df.where((F.col("recv_ts") >= start) & (F.col("recv_ts") < end))
+    return df
 
 
-def launches(spark: SparkSession, base_dir: str, distinct_posts: bool = True) -> DataFrame:
-    return L.decode_launches(posts(spark, base_dir), distinct_posts).rows
+def launches(spark: SparkSession, base_dir: str, distinct_posts: bool = True, day: str | None = None) -> DataFrame:
+    return L.decode_launches(posts(spark, base_dir, day), distinct_posts).rows
 
 
 def actions(spark: SparkSession, base_dir: str, distinct_posts: bool = True) -> DataFrame:
@@ -59,12 +70,13 @@ def dau_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dau_total(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Distinct active devices on the report date."""
-    return A.dau_total(launches(spark, base_dir, distinct_posts=False), day)
+    return A.dau_total(launches(spark, base_dir, distinct_posts=False, day=day), day)
 
 
 def dau_cumulative_hourly(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Running total of active devices through the hours of the report date."""
-    return A.dau_cumulative_hourly(A.first_launch_hours(launches(spark, base_dir, distinct_posts=False)), day)
+    lz = launches(spark, base_dir, distinct_posts=False, day=day)
+    return A.dau_cumulative_hourly(A.first_launch_hours(lz), day)
 
 
 def new_devices_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ gets a private folder, so the library also runs on a laptop or in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -44,10 +43,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_local_dir(path: str) -> str:
-    """Create ``path`` when it is a local path (no scheme); return it unchanged."""
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
-    return path
