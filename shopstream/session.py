@@ -35,9 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a shared folder before running stateful jobs"
         )
     root = tempfile.mkdtemp(prefix="shopstream-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
