@@ -56,13 +56,17 @@ def window_start(ms: Column | str, size_ms: int, offset_ms: int = 0) -> Column:
 def sliding_starts(ms: Column | str, size_ms: int, slide_ms: int) -> Column:
     """Array of the starts of every sliding window ``[s, s + size)`` holding ``ms``.
 
-    Starts are multiples of ``slide_ms``; a row lies in ``ceil(size / slide)``
-    windows when the slide divides the size.
+    Starts are multiples of ``slide_ms``.  When the slide divides the size, a
+    row lies in exactly ``size / slide`` windows, the consecutive starts
+    ending at the last multiple of the slide not after ``ms``, so the array is
+    a plain ``sequence`` (generated code); otherwise the starts are filtered.
     """
     c = _col(ms)
     last = floor_div(c, slide_ms) * slide_ms
     n = -(-size_ms // slide_ms)
     starts = F.sequence(last - F.lit((n - 1) * slide_ms), last, F.lit(slide_ms).cast("bigint"))
+    if size_ms % slide_ms == 0:
+        return starts
     return F.filter(starts, lambda s: s + F.lit(size_ms) > c)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import MS_PER_MINUTE, SHOP_OFFSET_HOURS, local_date, sliding_starts, window_start
+from shopstream.functions.time import MS_PER_MINUTE, SHOP_OFFSET_HOURS, floor_div, local_date, sliding_starts, window_start
 
 COUPON = "coupon"
 CLICK = "clickItem"
@@ -78,11 +78,52 @@ def windowed(actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE
     return slim.withColumn("window_start", F.explode(sliding_starts("ts", size_ms, slide_ms)))
 
 
+def near_candidates(actions: DataFrame, size_ms: int = WINDOW_MS, min_users: int = MIN_USERS) -> DataFrame:
+    """The actions that can belong to an alerting window of length ``size_ms``.
+
+    A window ``[s, s + size)`` overlaps at most two aligned buckets of length
+    ``size``: ``floor(s / size)`` and the next.  Its distinct coupon accounts
+    are at most the sum of those two buckets' counts, so only buckets whose
+    count plus the next bucket's reaches ``min_users`` can start an alerting
+    window.  An action in bucket ``t`` lies only in windows starting in
+    buckets ``t - 1`` and ``t``; actions near no candidate are dropped before
+    the windows are expanded.  The test is exact: no alerting window loses a
+    row.
+    """
+    bucket = floor_div(F.col("ts"), size_ms)
+    coupon = actions.where(_is_coupon() & F.col("uid").isNotNull())
+    per = coupon.select("mid", bucket.alias("bucket"), "uid").distinct().groupBy("mid", "bucket").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    nxt = per.select("mid", (F.col("bucket") - 1).alias("bucket"), F.col("n").alias("n_next"))
+    starts = per.join(nxt, ["mid", "bucket"], "full_outer").where(
+        F.coalesce("n", F.lit(0)) + F.coalesce("n_next", F.lit(0)) >= min_users
+    )
+    # Buckets whose actions can fall in a window starting in a candidate bucket.
+    covered = starts.select("mid", F.explode(F.array(F.col("bucket"), F.col("bucket") + 1)).alias("bucket")).distinct()
+    return actions.withColumn("_bucket", bucket).join(covered.withColumnRenamed("bucket", "_bucket"), ["mid", "_bucket"], "left_semi").drop("_bucket")
+
+
 def alert_windows(actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Alerting ``(mid, window)`` groups of sliding event-time windows."""
-    out = coupon_abuse(windowed(actions, size_ms, slide_ms), ["mid", "window_start"])
+    """Alerting ``(mid, window)`` groups of sliding event-time windows.
+
+    Actions far from any possible alert are dropped first
+    (:func:`near_candidates`), so only the remaining ones are copied into
+    their ``size / slide`` windows and judged, in one aggregation.
+    """
+    rows = windowed(near_candidates(actions, size_ms), size_ms, slide_ms)
+    groups = rows.groupBy("mid", "window_start").agg(
+        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("uid")))).alias("uids"),
+        F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("itemid")))).alias("item_ids"),
+        F.bool_or(F.col("evid").eqNullSafe(CLICK)).alias("_clicked"),
+        F.collect_set(F.struct("ts", "seq", "evid")).alias("_ev"),
+    )
+    out = groups.where((F.size("uids") >= MIN_USERS) & ~F.col("_clicked"))
     end = F.col("window_start") + size_ms
-    return out.select("mid", "window_start", end.alias("window_end"), "uids", "item_ids", "events", end.alias("ts"))
+    return out.select(
+        "mid", "window_start", end.alias("window_end"), "uids", "item_ids",
+        F.transform(F.sort_array("_ev"), lambda x: x["evid"]).alias("events"), end.alias("ts"),
+    )
 
 
 def alert_id(mid: Column, window_end: Column, period_ms: int = THROTTLE_MS) -> Column:
