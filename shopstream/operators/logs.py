@@ -117,7 +117,7 @@ def quarantine_counts(posts: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(["seq"]).groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
 
 
-def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
+def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS, distinct_posts: bool = True) -> DataFrame:
     """The collector: stamp each JSON-object body with its arrival time and route it.
 
     One row per post_id whose body is a JSON object: ``topic`` is ``startup``
@@ -138,7 +138,7 @@ def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) ->
         local_date(F.col("ts"), offset_hours).alias("log_date"),
         stamp_body(F.col("body"), F.col("ts")).alias("message"),
     )
-    return out.dropDuplicates(["post_id"])
+    return out.dropDuplicates(["post_id"]) if distinct_posts else out
 
 
 def stamp_body(body: Column, ts_ms: Column) -> Column:

@@ -40,7 +40,7 @@ def collect_job(spark: SparkSession, posts: DataFrame, out_dir: str) -> dict:
         batch.persist()
         archived = batch.withColumn("arrival_date", local_date(epoch_millis("recv_ts")))
         K.write_version(archived, paths["archive"], batch_id, ["arrival_date"])
-        K.write_version(L.collect_posts(batch), paths["topics"], batch_id, ["topic"])
+        K.write_version(L.collect_posts(batch, distinct_posts=False), paths["topics"], batch_id, ["topic"])
         batch.unpersist()
 
     run_batches(posts, handle, f"{out_dir}/checkpoint", "collect_app_logs")

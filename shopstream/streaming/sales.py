@@ -13,7 +13,10 @@ Two streaming queries over the change stream:
   ``order_detail_id`` into a sale table partitioned by ``dt``, together with
   the search tokens of each row and a token index.
 
-Image rows that cannot be decoded (no id) are quarantined.
+Image rows that cannot be decoded (no id) are quarantined by the user job.
+In this order (users first, then sales) a sale always finds the buyer
+versions that precede it; run side by side, the sale job may enrich a pair
+before a just-arrived user version is stored.
 """
 
 from __future__ import annotations
@@ -60,11 +63,14 @@ def user_rows(flat: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull())
 
 
-def user_job(spark: SparkSession, changes: DataFrame, table: str, checkpoint: str):
-    """Keep every user version, versioned by batch (replay-safe)."""
+def user_job(spark: SparkSession, changes: DataFrame, table: str, quarantine: str, checkpoint: str):
+    """Keep every user version and set aside undecodable images, versioned by batch (replay-safe)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        K.write_version(user_rows(C.flatten_changes(batch, distinct_entries=False)), table, batch_id)
+        flat = C.flatten_changes(batch, distinct_entries=False).persist()
+        K.write_version(user_rows(flat), table, batch_id)
+        K.write_version(quarantine_rows(flat), quarantine, batch_id)
+        flat.unpersist()
 
     return run_batches(changes, handle, checkpoint, "user_versions")
 
@@ -129,15 +135,10 @@ def sale_job(spark: SparkSession, changes: DataFrame, users_table: str, out_dir:
     return paths
 
 
-def quarantine_job(spark: SparkSession, changes: DataFrame, table: str, checkpoint: str):
-    """Flattened order, line and user rows whose image has no id, set aside per batch."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = C.flatten_changes(batch, distinct_entries=False)
-        bad = flat.where(F.col("after").isNull() | F.col("after")["id"].isNull())
-        K.write_version(bad.select("seq", "row_pos", "topic", F.lit("no_id").alias("reason")), table, batch_id)
-
-    return run_batches(changes, handle, checkpoint, "sale_quarantine")
+def quarantine_rows(flat: DataFrame) -> DataFrame:
+    """Flattened order, line and user rows whose after-image has no id."""
+    bad = flat.where(F.col("after").isNull() | F.col("after")["id"].isNull())
+    return bad.select("seq", "row_pos", "topic", F.lit("no_id").alias("reason"))
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
@@ -159,14 +160,14 @@ def read_index(spark: SparkSession, index_table: str, sales_table: str) -> DataF
 
 
 def run_sale_build(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> dict:
-    """Run the user, quarantine and sale jobs over ``change_log`` of ``base_dir``."""
+    """Run the user job (with the quarantine) and then the sale job over ``change_log`` of ``base_dir``."""
 
     def changes() -> DataFrame:
         return stream_table(spark, base_dir, CHANGE_LOG, max_files_per_trigger=max_files_per_trigger)
 
     users = f"{out_dir}/users"
-    user_job(spark, changes(), users, f"{out_dir}/checkpoint_users")
-    quarantine_job(spark, changes(), f"{out_dir}/quarantine", f"{out_dir}/checkpoint_quarantine")
+    user_job(spark, changes(), users, f"{out_dir}/quarantine", f"{out_dir}/checkpoint_users")
     paths = sale_job(spark, changes(), users, out_dir)
     paths["users"] = users
+    paths["quarantine"] = f"{out_dir}/quarantine"
     return paths
