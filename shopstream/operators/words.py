@@ -30,6 +30,11 @@ def as_text_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.format_string("(%s,%d)", "word", "cnt").alias("value"))
 
 
+def write_text_lines(counts: DataFrame, path: str) -> None:
+    """Write word counts as a text file of ``(word,cnt)`` lines."""
+    as_text_lines(counts).write.mode("errorifexists").text(path)
+
+
 def keyed_int_average(pairs: DataFrame) -> DataFrame:
     """Per key: count, 64-bit sum and their quotient truncated toward zero."""
     valid = pairs.where(F.col("value").isNotNull())

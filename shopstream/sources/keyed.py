@@ -48,9 +48,18 @@ def read_versions(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def latest(versions: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = (BATCH,)) -> DataFrame:
-    """Per key, the row with the greatest ``order`` (the latest version by default)."""
+    """Per key, the row with the greatest ``order`` (the latest version by default).
+
+    Rows whose key has a null part carry no identity: like documents without
+    an id they are all kept (appended), not merged into one.
+    """
     cols = [c for c in versions.columns if c not in keys]
-    picked = versions.groupBy(*keys).agg(
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    keyed = versions.where(has_key)
+    picked = keyed.groupBy(*keys).agg(
         F.max_by(F.struct(*cols), F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])).alias("_v")
     )
-    return picked.select(*keys, "_v.*")
+    merged = picked.select(*keys, "_v.*")
+    return merged.unionByName(versions.where(~has_key).select(*keys, *cols))

@@ -52,3 +52,37 @@ def stream_table(
         path = os.path.dirname(path)
     df = reader.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file or folder of text files, one row per line: ``line``."""
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def stream_text_lines(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files dropped into ``folder`` as an unbounded stream of lines: ``line``.
+
+    A replayable stand-in for a socket source: files are tracked in the
+    checkpoint, so a restart neither loses nor repeats lines.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(folder).withColumnRenamed("value", "line")
+
+
+def stream_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """A message-broker topic as a stream of ``topic, value, timestamp`` (Kafka source).
+
+    Needs the Spark Kafka connector on the classpath.  The result has the
+    same shape the file-based jobs use for raw posts once ``value`` is cast
+    to text, so any job can read from a topic instead of a folder.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.selectExpr("topic", "CAST(value AS STRING) AS value", "timestamp", "partition", "offset")

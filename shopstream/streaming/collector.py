@@ -100,3 +100,13 @@ def quarantine_counts(spark: SparkSession, path: str) -> DataFrame:
     return K.latest(K.read_versions(spark, path, schema), ["post_id"]).groupBy("reason").agg(
         F.count(F.lit(1)).alias("posts")
     )
+
+
+def topic_messages(messages: DataFrame) -> DataFrame:
+    """Routed messages as ``topic, value`` rows, ready for a broker sink.
+
+    ``messages.writeStream.format("kafka")`` with this shape sends each
+    message to its topic (``topic`` column); without a broker, the collector
+    writes the same rows to topic folders.
+    """
+    return messages.select("topic", F.col("message").alias("value"))

@@ -290,3 +290,28 @@ def test_watermark_before_spans_chunks(spark):
     df = spark.createDataFrame(rows, "pos long, ts long")
     got = {r["pos"]: r["watermark"] for r in LT.watermark_before(df, "pos", "ts", chunk=3).collect()}
     assert got == {0: None, 1: 10, 2: 50, 3: 50, 4: 70, 5: 70, 6: 80, 7: 80}
+
+
+def test_keyed_latest_keeps_rows_without_key(spark):
+    from shopstream.sources import keyed as K
+
+    rows = spark.createDataFrame(
+        [("a", 1, 0), ("a", 2, 1), (None, 3, 0), (None, 4, 1)], "id string, v int, batch_id long"
+    )
+    got = sorted(((r["id"] or "", r["v"]) for r in K.latest(rows, ["id"]).collect()))
+    assert got == [("", 3), ("", 4), ("a", 2)]
+
+
+def test_text_lines_round_trip(spark):
+    import tempfile
+
+    from shopstream.sources.tables import read_text_lines
+
+    folder = tempfile.mkdtemp(prefix="run-text-")
+    with open(f"{folder}/in.txt", "w") as f:
+        f.write(" a  b \nb\n")
+    counts = W.count_words(W.batch_tokens(read_text_lines(spark, folder)))
+    out = f"{folder}/out"
+    W.write_text_lines(counts, out)
+    lines = sorted(r["value"] for r in spark.read.text(out).collect())
+    assert lines == ["(,2)", "(a,1)", "(b,2)"]

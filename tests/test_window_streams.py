@@ -71,3 +71,33 @@ def test_late_rows_are_dropped_and_reported(spark):
     counts = {r["window_start"]: r["cnt"] for r in got.where(F.col("key") == "a").collect()}
     assert counts == {0: 1, 20_000: 1, 25_000: 1, 30_000: 1}
     assert SW.rows_dropped_by_watermark(query) >= 1
+
+
+LAUNCH_SCHEMA = "seq long, ch string, ts long"
+
+
+def test_channel_window_streams(spark):
+    from shopstream.operators import channels as CH
+
+    rows = [(1, "store", 1000), (2, "store", 9999), (3, None, 5000), (4, "app", 10_000)]
+    closing = [(5, "late", 1_000_000)]
+    folder = tempfile.mkdtemp(prefix="run-launch-")
+    for i, part in enumerate([rows, closing]):
+        spark.createDataFrame(part, LAUNCH_SCHEMA).coalesce(1).write.parquet(f"{folder}/b{i}")
+    flat = f"{folder}/flat"
+    os.makedirs(flat)
+    for i in range(2):
+        for f in os.listdir(f"{folder}/b{i}"):
+            if f.endswith(".parquet"):
+                os.replace(f"{folder}/b{i}/{f}", f"{flat}/{i:03d}-{f}")
+
+    def run(build, name):
+        stream = spark.readStream.schema(LAUNCH_SCHEMA).option("maxFilesPerTrigger", 1).parquet(flat)
+        q = SW.start_append(build(stream), name, tempfile.mkdtemp(prefix="run-ck-"))
+        q.processAllAvailable()
+        q.stop()
+        return spark.table(name)
+
+    want = spark_rows(CH.channel_window_counts(spark.createDataFrame(rows, LAUNCH_SCHEMA)))
+    assert spark_rows(run(SW.channel_counts, "channel_out")) == want
+    assert spark_rows(run(lambda s: SW.channel_counts_sql(spark, s), "channel_sql_out")) == want
