@@ -51,15 +51,15 @@ def latest(versions: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     """Per key, the row with the greatest ``order`` (the latest version by default).
 
     Rows whose key has a null part carry no identity: like documents without
-    an id they are all kept (appended), not merged into one.
+    an id they are all kept (appended), not merged into one.  Each such row
+    gets a unique tag to group by, so the table is still read in one pass.
     """
     cols = [c for c in versions.columns if c not in keys]
     has_key = F.lit(True)
     for k in keys:
         has_key = has_key & F.col(k).isNotNull()
-    keyed = versions.where(has_key)
-    picked = keyed.groupBy(*keys).agg(
+    tagged = versions.withColumn("_alone", F.when(~has_key, F.monotonically_increasing_id()))
+    picked = tagged.groupBy(*keys, "_alone").agg(
         F.max_by(F.struct(*cols), F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])).alias("_v")
     )
-    merged = picked.select(*keys, "_v.*")
-    return merged.unionByName(versions.where(~has_key).select(*keys, *cols))
+    return picked.select(*keys, "_v.*")
