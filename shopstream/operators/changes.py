@@ -46,6 +46,16 @@ def with_topic(changes: DataFrame) -> DataFrame:
     return changes.withColumn("topic", _topic())
 
 
+def routable(changes: DataFrame) -> DataFrame:
+    """Entries that can have a topic; plain column predicates, pushed to the Parquet scan."""
+    return changes.where(
+        (F.col("entry_type") == ROWDATA)
+        & (F.col("db") == SHOP_DB)
+        & F.col("table_name").isin(ORDER_TABLE, DETAIL_TABLE, USER_TABLE)
+        & F.col("event_type").isin("INSERT", "UPDATE")
+    )
+
+
 def route_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFrame:
     """Kept entries, one per seq: ``seq, change_ts, topic, n_rows``.
 
@@ -53,7 +63,7 @@ def route_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFram
     inserts, and user inserts and updates.  Everything else, every delete
     included, is dropped.
     """
-    kept = with_topic(changes).where(F.col("topic").isNotNull())
+    kept = with_topic(routable(changes)).where(F.col("topic").isNotNull())
     out = kept.select(
         "seq",
         "change_ts",
@@ -85,23 +95,27 @@ def image_map(image: Column) -> Column:
     return F.map_from_entries(entries)
 
 
-def explode_rows(entries: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of ``rows``: ``row_pos`` (0-based) and ``before``/``after`` maps."""
+def explode_rows(entries: DataFrame, *keep: str, images: tuple[str, ...] = ("before", "after")) -> DataFrame:
+    """One row per element of ``rows``: ``row_pos`` (0-based) and the requested image maps.
+
+    Only the requested images are read, so an after-image job never reads
+    the before-images (nested column pruning).
+    """
+    if images == ("after",):
+        exploded = entries.select(*keep, F.posexplode(F.col("rows").getField("after")).alias("row_pos", "_a"))
+        return exploded.select(*keep, F.col("row_pos").cast("int").alias("row_pos"), image_map(F.col("_a")).alias("after"))
     exploded = entries.select(*keep, F.posexplode("rows").alias("row_pos", "_r"))
     return exploded.select(
         *keep,
         F.col("row_pos").cast("int").alias("row_pos"),
-        image_map(F.col("_r.before")).alias("before"),
-        image_map(F.col("_r.after")).alias("after"),
+        *[image_map(F.col("_r").getField(i)).alias(i) for i in images],
     )
 
 
 def flatten_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFrame:
     """One message per changed row of a kept entry: ``seq, row_pos, topic, change_ts, after``."""
-    kept = with_topic(changes).where(F.col("topic").isNotNull())
-    flat = explode_rows(kept, "seq", "topic", "change_ts").select(
-        "seq", "row_pos", "topic", "change_ts", "after"
-    )
+    kept = with_topic(routable(changes)).where(F.col("topic").isNotNull())
+    flat = explode_rows(kept, "seq", "topic", "change_ts", images=("after",))
     return flat.dropDuplicates(["seq", "row_pos"]) if distinct_entries else flat
 
 
