@@ -95,33 +95,54 @@ def image_map(image: Column) -> Column:
     return F.map_from_entries(entries)
 
 
+def image_value(image: Column, name: str) -> Column:
+    """The value of column ``name`` in a row image; a repeated name gives its last value.
+
+    Built from array functions that run in generated code (``reverse``,
+    ``array_position``, ``element_at``), one linear scan per field; a missing
+    name or a null image gives null.
+    """
+    pos = F.array_position(F.reverse(image.getField("name")), F.lit(name))
+    return F.when(pos > 0, F.element_at(F.reverse(image), pos.cast("int")).getField("value"))
+
+
 def explode_rows(entries: DataFrame, *keep: str, images: tuple[str, ...] = ("before", "after")) -> DataFrame:
-    """One row per element of ``rows``: ``row_pos`` (0-based) and the requested image maps.
+    """One row per element of ``rows``: ``row_pos`` (0-based) and the requested row images.
 
-    Only the requested images are read, so an after-image job never reads
-    the before-images (nested column pruning).
+    Images stay arrays of name/value pairs (read fields with
+    :func:`image_value`).  Only the requested images are read, so an
+    after-image job never reads the before-images (nested column pruning).
     """
     if images == ("after",):
-        exploded = entries.select(*keep, F.posexplode(F.col("rows").getField("after")).alias("row_pos", "_a"))
-        return exploded.select(*keep, F.col("row_pos").cast("int").alias("row_pos"), image_map(F.col("_a")).alias("after"))
+        exploded = entries.select(*keep, F.posexplode(F.col("rows").getField("after")).alias("row_pos", "after"))
+        return exploded.select(*keep, F.col("row_pos").cast("int").alias("row_pos"), "after")
     exploded = entries.select(*keep, F.posexplode("rows").alias("row_pos", "_r"))
     return exploded.select(
         *keep,
         F.col("row_pos").cast("int").alias("row_pos"),
-        *[image_map(F.col("_r").getField(i)).alias(i) for i in images],
+        *[F.col("_r").getField(i).alias(i) for i in images],
     )
 
 
 def flatten_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFrame:
-    """One message per changed row of a kept entry: ``seq, row_pos, topic, change_ts, after``."""
+    """One row per changed row of a kept entry: ``seq, row_pos, topic, change_ts, after``.
+
+    ``after`` is the after-image as name/value pairs; :func:`as_messages`
+    turns it into the published name-to-value map.
+    """
     kept = with_topic(routable(changes)).where(F.col("topic").isNotNull())
     flat = explode_rows(kept, "seq", "topic", "change_ts", images=("after",))
     return flat.dropDuplicates(["seq", "row_pos"]) if distinct_entries else flat
 
 
+def as_messages(flat: DataFrame) -> DataFrame:
+    """Flattened rows with ``after`` as a map of column name to value text."""
+    return flat.withColumn("after", image_map(F.col("after")))
+
+
 def to_messages(flat: DataFrame) -> DataFrame:
     """Flattened rows as JSON objects of strings, keyed by their topic."""
-    return flat.select("topic", "seq", "row_pos", F.to_json("after").alias("value"))
+    return flat.select("topic", "seq", "row_pos", F.to_json(image_map(F.col("after"))).alias("value"))
 
 
 def _latest(df: DataFrame, key: str, fields: Sequence[Column]) -> DataFrame:
@@ -130,7 +151,7 @@ def _latest(df: DataFrame, key: str, fields: Sequence[Column]) -> DataFrame:
 
 
 def _get(name: str, image: str = "after") -> Column:
-    return F.col(image).getItem(name)
+    return image_value(F.col(image), name)
 
 
 def latest_images(flat: DataFrame, topic: str, names: Sequence[str]) -> DataFrame:

@@ -118,12 +118,12 @@ def user_intervals(flat: DataFrame) -> DataFrame:
     seq of the id's next version (null for the current one).
     """
     rows = flat.where(F.col("topic") == C.USER_TOPIC).select(
-        F.col("after")["id"].alias("id"),
+        C.image_value(F.col("after"), "id").alias("id"),
         "seq",
         "row_pos",
-        F.col("after")["gender"].alias("user_gender"),
-        F.col("after")["user_level"].alias("user_level"),
-        F.col("after")["birthday"].alias("birthday"),
+        C.image_value(F.col("after"), "gender").alias("user_gender"),
+        C.image_value(F.col("after"), "user_level").alias("user_level"),
+        C.image_value(F.col("after"), "birthday").alias("birthday"),
     ).where(F.col("id").isNotNull())
     per_entry = rows.groupBy("id", "seq").agg(
         F.max_by(F.struct("user_gender", "user_level", "birthday"), "row_pos").alias("_v")

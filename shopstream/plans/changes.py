@@ -42,7 +42,7 @@ def dropped_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_db_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """One message per changed row of a kept entry, its after-image as a map."""
-    return flat(spark, base_dir, distinct_entries=True)
+    return C.as_messages(flat(spark, base_dir, distinct_entries=True))
 
 
 def current_users(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -55,10 +55,10 @@ INDEX_SCHEMA = T.StructType(
 
 def user_rows(flat: DataFrame) -> DataFrame:
     rows = flat.where(F.col("topic") == C.USER_TOPIC).select(
-        F.col("after")["id"].alias("id"), "seq", "row_pos",
-        F.col("after")["gender"].alias("user_gender"),
-        F.col("after")["user_level"].alias("user_level"),
-        F.col("after")["birthday"].alias("birthday"),
+        C.image_value(F.col("after"), "id").alias("id"), "seq", "row_pos",
+        C.image_value(F.col("after"), "gender").alias("user_gender"),
+        C.image_value(F.col("after"), "user_level").alias("user_level"),
+        C.image_value(F.col("after"), "birthday").alias("birthday"),
     )
     return rows.where(F.col("id").isNotNull())
 
@@ -89,7 +89,7 @@ def user_intervals(spark: SparkSession, table: str) -> DataFrame:
 
 def _side(flat: DataFrame, topic: str, names, prefix: str, delay: str) -> DataFrame:
     rows = flat.where(F.col("topic") == topic).select(
-        *[F.col("after")[n].alias(f"{prefix}{n}") for n in names],
+        *[C.image_value(F.col("after"), n).alias(f"{prefix}{n}") for n in names],
         F.col("seq").alias(f"{prefix}seq"),
         F.col("row_pos").alias(f"{prefix}row_pos"),
         F.col("change_ts").alias(f"{prefix}change_ts"),
@@ -137,7 +137,7 @@ def sale_job(spark: SparkSession, changes: DataFrame, users_table: str, out_dir:
 
 def quarantine_rows(flat: DataFrame) -> DataFrame:
     """Flattened order, line and user rows whose after-image has no id."""
-    bad = flat.where(F.col("after").isNull() | F.col("after")["id"].isNull())
+    bad = flat.where(F.col("after").isNull() | C.image_value(F.col("after"), "id").isNull())
     return bad.select("seq", "row_pos", "topic", F.lit("no_id").alias("reason"))
 
 

@@ -23,3 +23,20 @@ CASES = [
 def test_matches_oracle(spark, dataset, job, sql):
     base = data_dir(dataset)
     assert_same(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_flatten_matches_row_images(spark, dataset):
+    base = data_dir(dataset)
+    want = {}
+    rows = duck(base).execute(P.ROUTED_SQL + """
+        SELECT seq, CAST(generate_subscripts(rows, 1) - 1 AS INT) AS row_pos, topic, unnest(rows).after AS after
+        FROM routed WHERE topic IS NOT NULL""").fetchall()
+    for seq, pos, topic, after in rows:
+        image = {}
+        for pair in after or []:
+            if pair["name"] is not None:
+                image[pair["name"]] = pair["value"]
+        want[(seq, pos)] = (topic, image if after is not None else None)
+    got = {(r["seq"], r["row_pos"]): (r["topic"], r["after"]) for r in P.flatten_db_changes(spark, base).collect()}
+    assert got == want

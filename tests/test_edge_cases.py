@@ -315,3 +315,13 @@ def test_text_lines_round_trip(spark):
     W.write_text_lines(counts, out)
     lines = sorted(r["value"] for r in spark.read.text(out).collect())
     assert lines == ["(,2)", "(a,1)", "(b,2)"]
+
+
+def test_image_value_last_occurrence(spark):
+    df = spark.createDataFrame(
+        [([("id", "1"), ("name", "a"), ("id", "2"), (None, "x"), ("v", None)],), (None,)],
+        "img array<struct<name:string,value:string>>",
+    )
+    rows = df.select(*[C.image_value(F.col("img"), n).alias(n) for n in ("id", "name", "v", "zz")]).collect()
+    assert tuple(rows[0]) == ("2", "a", None, None)
+    assert tuple(rows[1]) == (None, None, None, None)
