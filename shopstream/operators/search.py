@@ -27,9 +27,9 @@ FACET_LIMITS = {"user_gender": 100, "user_age": 2}
 
 
 def matches(name: Column, keyword: str) -> Column:
+    """True when ``name`` holds every token of ``keyword`` (which must have one)."""
     kw = tokens(F.lit(keyword))
-    have = tokens(name)
-    return (F.size(kw) > 0) & F.forall(kw, lambda t: F.array_contains(have, t))
+    return (F.size(kw) > 0) & (F.size(F.array_except(kw, tokens(name))) == 0)
 
 
 def search(sales: DataFrame, day: str, keyword: str) -> DataFrame:
