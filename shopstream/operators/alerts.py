@@ -5,7 +5,7 @@ window), three or more distinct accounts take coupons and no action is an
 item click.  Alerts carry the sorted account and item sets and the actions
 in time order as evidence.
 
-Groups are judged in two passes.  The first keeps only fixed-size state per
+Groups are checked in two passes.  The first keeps only fixed-size state per
 group (the number of distinct coupon accounts and a click flag) in a hash
 aggregation that combines map-side;
 the second collects evidence only for the groups that alert, reached by an
@@ -33,7 +33,7 @@ def _is_coupon() -> Column:
     return F.col("evid") == COUPON
 
 
-def _judge(grouped_rows: DataFrame, keys: list[str], min_users: int) -> DataFrame:
+def _alerting_keys(grouped_rows: DataFrame, keys: list[str], min_users: int) -> DataFrame:
     """Keys of the alerting groups.
 
     One hash aggregation with small fixed-size state per group: the count of
@@ -60,7 +60,7 @@ def _evidence(grouped_rows: DataFrame, alerting: DataFrame, keys: list[str]) ->
 
 def coupon_abuse(grouped_rows: DataFrame, keys: list[str], min_users: int = MIN_USERS) -> DataFrame:
     """Alerting groups of ``grouped_rows`` by ``keys``: ``uids, item_ids, events``."""
-    return _evidence(grouped_rows, _judge(grouped_rows, keys, min_users), keys)
+    return _evidence(grouped_rows, _alerting_keys(grouped_rows, keys, min_users), keys)
 
 
 def coupon_abuse_daily(actions: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
@@ -109,7 +109,7 @@ def alert_windows(actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int =
 
     Actions far from any possible alert are dropped first
     (:func:`near_candidates`), so only the remaining ones are copied into
-    their ``size / slide`` windows and judged, in one aggregation.
+    their ``size / slide`` windows and checked, in one aggregation.
     """
     rows = windowed(near_candidates(actions, size_ms), size_ms, slide_ms)
     groups = rows.groupBy("mid", "window_start").agg(

@@ -1,10 +1,10 @@
-"""Streaming coupon alerts: sliding windows judged per micro-batch, throttled per minute.
+"""Streaming coupon alerts: sliding windows checked per micro-batch, throttled per minute.
 
 Each micro-batch decodes action posts (undecodable ones go to a quarantine
 table) and appends the actions to an action store partitioned by UTC day.
-The windows the batch touches, ``(mid, window_start)``, are re-judged from
-the stored actions of those devices and days, so late actions are judged
-with everything that came before them.  Judged windows are written as new
+The windows the batch touches, ``(mid, window_start)``, are re-checked from
+the stored actions of those devices and days, so late actions are checked
+with everything that came before them.  Checked windows are written as new
 versions of a window table (an alerting window, or a tombstone when a late
 click cleared it), and the alert of every touched ``<mid>_<minute>`` id is
 re-derived from the current windows of that minute and written to the
@@ -52,7 +52,7 @@ def _day(ms) -> F.Column:
     return floor_div(ms, MS_PER_DAY)
 
 
-def judge_batch(spark: SparkSession, actions: DataFrame, paths: dict, batch_id: int,
+def check_batch(spark: SparkSession, actions: DataFrame, paths: dict, batch_id: int,
                 size_ms: int = AL.WINDOW_MS, slide_ms: int = AL.SLIDE_MS) -> None:
     store, windows_t, alerts_t = paths["actions"], paths["windows"], paths["alerts"]
     K.write_version(actions.withColumn("day", _day(F.col("ts"))), store, batch_id, ["day"])
@@ -66,15 +66,15 @@ def judge_batch(spark: SparkSession, actions: DataFrame, paths: dict, batch_id:
         rows = AL.windowed(stored.join(touched.select("mid").distinct(), "mid", "left_semi"), size_ms, slide_ms)
         rows = rows.join(touched, ["mid", "window_start"], "left_semi")
         alerting = AL.coupon_abuse(rows, ["mid", "window_start"])
-        judged = touched.join(alerting, ["mid", "window_start"], "left").select(
+        checked = touched.join(alerting, ["mid", "window_start"], "left").select(
             "mid", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
             F.col("uids").isNotNull().alias("alerting"), "uids", "item_ids", "events",
             _day(F.col("window_start") + size_ms).alias("day"),
         )
-        K.write_version(judged, windows_t, batch_id, ["day"])
+        K.write_version(checked, windows_t, batch_id, ["day"])
         # Windows and alerts are both partitioned by the day of the window
         # end, so all windows of one alert id share a partition.
-        ids = judged.select(AL.alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid", "day").distinct()
+        ids = checked.select(AL.alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid", "day").distinct()
         wdays = [r[0] for r in ids.select("day").distinct().collect()]
         current = K.latest(
             K.read_versions(spark, windows_t, WINDOW_SCHEMA).where(
@@ -103,7 +103,7 @@ def alert_job(spark: SparkSession, posts: DataFrame, out_dir: str):
         batch.persist()
         decoded = L.decode_actions(batch, distinct_posts=False)
         K.write_version(decoded.rejects, paths["quarantine"], batch_id)
-        judge_batch(spark, decoded.rows, paths, batch_id)
+        check_batch(spark, decoded.rows, paths, batch_id)
         batch.unpersist()
 
     run_batches(posts, handle, f"{out_dir}/checkpoint", "coupon_alert_stream")
