@@ -102,6 +102,17 @@ def new_devices_daily(launches: DataFrame, offset_hours: float = SHOP_OFFSET_HOU
     )
 
 
+def new_devices_by_channel(first: DataFrame) -> DataFrame:
+    """New devices per first-seen date and the install channel of their first launch that date.
+
+    ``first``: first launches per ``(log_date, mid)``.  A device is counted on
+    its earliest date only; a null channel is a group of its own.
+    """
+    first_dates = first.groupBy("mid").agg(F.min("log_date").alias("log_date"))
+    on_first = first.join(first_dates, ["mid", "log_date"], "left_semi")
+    return on_first.groupBy("log_date", "ch").agg(F.count(F.lit(1)).alias("new_devices"))
+
+
 def new_device_retention(
     launches: DataFrame, days: int = 7, offset_hours: float = SHOP_OFFSET_HOURS
 ) -> DataFrame:

@@ -170,3 +170,32 @@ def action_minute_counts(actions: DataFrame, size_ms: int = MS_PER_MINUTE) -> Da
     return per.select(
         "evid", "window_start", (F.col("window_start") + size_ms).alias("window_end"), "actions", "devices", "users"
     )
+
+
+def coupon_order_conversion(
+    actions: DataFrame, orders: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS
+) -> DataFrame:
+    """Per shop-clock date: accounts that took a coupon, how many of them ordered that date, and the rate.
+
+    ``orders``: ``user_id, create_date``.  Both sides are first reduced to
+    distinct ``(date, account)`` pairs, so a heavy buyer or a kiosk account
+    adds one row per date, and then matched with a semi-join.
+    """
+    takers = (
+        actions.where(_is_coupon() & F.col("uid").isNotNull())
+        .select(local_date("ts", offset_hours).alias("log_date"), "uid")
+        .distinct()
+    )
+    buyers = (
+        orders.where(F.col("user_id").isNotNull() & F.col("create_date").isNotNull())
+        .select(F.col("create_date").alias("log_date"), F.col("user_id").alias("uid"))
+        .distinct()
+    )
+    converted = takers.join(buyers, ["log_date", "uid"], "left_semi").groupBy("log_date").agg(
+        F.count(F.lit(1)).alias("ordered")
+    )
+    per_day = takers.groupBy("log_date").agg(F.count(F.lit(1)).alias("coupon_accounts"))
+    out = per_day.join(converted, "log_date", "left").select(
+        "log_date", "coupon_accounts", F.coalesce("ordered", F.lit(0)).cast("bigint").alias("ordered")
+    )
+    return out.withColumn("rate", F.col("ordered").cast("double") / F.col("coupon_accounts"))

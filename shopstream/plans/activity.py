@@ -84,6 +84,11 @@ def new_devices_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.new_devices_daily(launches(spark, base_dir, distinct_posts=False))
 
 
+def new_devices_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New devices per first-seen date and install channel of their first launch."""
+    return A.new_devices_by_channel(A.first_launches(launches(spark, base_dir, distinct_posts=False)))
+
+
 def new_device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Day-1 to day-7 retention by first-seen date."""
     return A.new_device_retention(launches(spark, base_dir, distinct_posts=False))
@@ -242,3 +247,11 @@ SELECT reason, count(*) AS posts FROM (
   END AS reason FROM b
 ) WHERE reason IS NOT NULL GROUP BY reason
 """
+
+# New devices per first-seen date and channel of that day's first launch.
+NEW_DEVICES_BY_CHANNEL_SQL = CALENDAR_SQL + """
+, fd AS (SELECT mid, min(log_date) AS log_date FROM firsts GROUP BY mid)
+SELECT f.log_date, f.ch, count(*) AS new_devices
+FROM firsts f JOIN fd ON fd.mid = f.mid AND fd.log_date = f.log_date
+GROUP BY f.log_date, f.ch
+"""

@@ -72,6 +72,13 @@ def active_accounts_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
     return CH.active_accounts_sliding(L.decode_activity(posts(spark, base_dir), distinct_posts=False))
 
 
+def coupon_order_conversion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of coupon-taking accounts that placed an order the same day."""
+    from shopstream.plans.changes import orders
+
+    return AL.coupon_order_conversion(actions(spark, base_dir, distinct_posts=False), orders(spark, base_dir))
+
+
 def launch_jdbc_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The rows the relational export holds: account, device and app id per launch."""
     return launches(spark, base_dir).select("seq", "uid", "mid", "appid")
@@ -200,3 +207,21 @@ ACTIVE_ACCOUNTS_SLIDING_SQL = _ACTIVITY + """
 SELECT window_start, window_start + 3600000 AS window_end, count(DISTINCT uid) AS accounts, count(DISTINCT mid) AS devices
 FROM w GROUP BY window_start HAVING count(uid) > 0
 """
+
+def _conversion_sql() -> str:
+    from shopstream.plans.changes import ORDERS_SQL
+
+    return ORDERS_SQL + ", actions AS (" + ACTIONS_SQL + ")" + """
+, takers AS (
+  SELECT DISTINCT strftime(make_timestamp((ts + 28800000) * 1000), '%Y-%m-%d') AS log_date, uid
+  FROM actions WHERE evid = 'coupon' AND uid IS NOT NULL
+),
+buyers AS (SELECT DISTINCT create_date AS log_date, user_id AS uid FROM orders WHERE user_id IS NOT NULL)
+SELECT t.log_date, count(*) AS coupon_accounts, count(b.uid) AS ordered, count(b.uid) / count(*) AS rate
+FROM takers t LEFT JOIN buyers b ON b.log_date = t.log_date AND b.uid = t.uid
+GROUP BY t.log_date
+"""
+
+
+# Coupon-taking accounts per day and how many ordered the same day.
+COUPON_ORDER_CONVERSION_DAILY_SQL = _conversion_sql()

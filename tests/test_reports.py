@@ -21,6 +21,8 @@ CASES = [
     (changes.dropped_change_counts, changes.DROPPED_CHANGE_COUNTS_SQL),
     (ticks.rejected_tick_lines, ticks.REJECTED_TICK_LINES_SQL),
     (activity.quarantined_posts, activity.QUARANTINED_POSTS_SQL),
+    (activity.new_devices_by_channel, activity.NEW_DEVICES_BY_CHANNEL_SQL),
+    (alerts.coupon_order_conversion_daily, alerts.COUPON_ORDER_CONVERSION_DAILY_SQL),
 ]
 
 
