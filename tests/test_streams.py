@@ -139,3 +139,20 @@ def test_document_append_stream(spark):
     got = {r["seq"]: json.loads(r["doc"]) for r in streams.launch_document_append(spark, base).collect()}
     want = {r["seq"]: json.loads(r["doc"]) for r in alerts.launch_documents(spark, base).collect()}
     assert got and got == want
+
+
+def test_order_and_alert_streams_restart_cleanly(spark):
+    base = data_dir("odd")
+    split = split_table(spark, base, "change_log", "seq", 2)
+    out = tempfile.mkdtemp(prefix="run-orders-restart-")
+    orders_t, hours_t = SO.run_order_stream(spark, split, out, max_files_per_trigger=1)
+    before = (spark_rows(SO.read_orders(spark, orders_t)), spark_rows(SO.read_hours(spark, hours_t)))
+    SO.run_order_stream(spark, split, out, max_files_per_trigger=1)
+    assert (spark_rows(SO.read_orders(spark, orders_t)), spark_rows(SO.read_hours(spark, hours_t))) == before
+
+    posts = split_table(spark, data_dir("sf0.01"), "log_posts", "post_id", 2)
+    out = tempfile.mkdtemp(prefix="run-alerts-restart-")
+    paths = SA.run_alert_stream(spark, posts, out, max_files_per_trigger=1)
+    first = spark_rows(SA.read_alerts(spark, paths["alerts"]))
+    SA.run_alert_stream(spark, posts, out, max_files_per_trigger=1)
+    assert spark_rows(SA.read_alerts(spark, paths["alerts"])) == first
