@@ -156,3 +156,32 @@ def test_order_and_alert_streams_restart_cleanly(spark):
     first = spark_rows(SA.read_alerts(spark, paths["alerts"]))
     SA.run_alert_stream(spark, posts, out, max_files_per_trigger=1)
     assert spark_rows(SA.read_alerts(spark, paths["alerts"])) == first
+
+
+def test_replayed_batch_rewrites_only_itself(spark):
+    base = data_dir("odd")
+    posts = activity.posts(spark, base)
+    from shopstream.operators import logs as L
+
+    launches = L.decode_launches(posts, distinct_posts=False).rows
+    early, late = launches.where(F.col("seq") % 2 == 0), launches.where(F.col("seq") % 2 == 1)
+    out = tempfile.mkdtemp(prefix="run-replay-")
+    table = f"{out}/dau"
+    SD.upsert_first_launches(spark, early, table, 0)
+    SD.upsert_first_launches(spark, late, table, 1)
+    once = spark_rows(SD.read_dau(spark, table))
+    # Batch 1 handled again after a crash: same id, same rows.
+    SD.upsert_first_launches(spark, late, table, 1)
+    assert spark_rows(SD.read_dau(spark, table)) == once
+    from shopstream.operators import activity as A
+
+    assert once == spark_rows(A.first_launches(launches))
+
+    changes_df = spark.read.parquet(f"{base}/change_log.parquet")
+    orders_t, hours_t = f"{out}/orders", f"{out}/hours"
+    a, b = changes_df.where(F.col("seq") % 2 == 0), changes_df.where(F.col("seq") % 2 == 1)
+    SO.upsert_orders(spark, a, orders_t, hours_t, 0)
+    SO.upsert_orders(spark, b, orders_t, hours_t, 1)
+    SO.upsert_orders(spark, b, orders_t, hours_t, 1)
+    assert spark_rows(SO.read_orders(spark, orders_t)) == spark_rows(changes.order_rows(spark, base))
+    assert spark_rows(SO.read_hours(spark, hours_t)) == spark_rows(changes.gmv_hourly(spark, base))
