@@ -18,20 +18,25 @@ from shopstream.sources.tables import LOG_POSTS, read_table
 REPORT_DATE = "2026-02-14"
 
 
-def posts(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
-    """Raw posts; with ``day``, only those that arrived on that shop-clock date.
+def posts(spark: SparkSession, base_dir: str, day: str | None = None, days_before: int = 0) -> DataFrame:
+    """Raw posts; with ``day``, only those that arrived from ``days_before`` days
+    before it through the end of it, on the shop clock.
 
     The date filter is a range on ``recv_ts``, which reaches the Parquet scan.
     """
     df = read_table(spark, base_dir, LOG_POSTS, "post_id", "recv_ts", "body")
     if day is not None:
         start, end = local_day_bounds(day)
+        if days_before:
+            start = start - F.expr(f"INTERVAL {int(days_before)} DAYS")
         df = df.where((F.col("recv_ts") >= start) & (F.col("recv_ts") < end))
     return df
 
 
-def launches(spark: SparkSession, base_dir: str, distinct_posts: bool = True, day: str | None = None) -> DataFrame:
-    return L.decode_launches(posts(spark, base_dir, day), distinct_posts).rows
+def launches(
+    spark: SparkSession, base_dir: str, distinct_posts: bool = True, day: str | None = None, days_before: int = 0
+) -> DataFrame:
+    return L.decode_launches(posts(spark, base_dir, day, days_before), distinct_posts).rows
 
 
 def actions(spark: SparkSession, base_dir: str, distinct_posts: bool = True) -> DataFrame:

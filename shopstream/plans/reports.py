@@ -24,25 +24,27 @@ REPORT_DATE = "2026-02-14"
 def realtime_totals(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Active devices, new devices and order value of the report date."""
     lz = launches(spark, base_dir, distinct_posts=False)
+    on_day = launches(spark, base_dir, distinct_posts=False, day=day)
     return RP.realtime_totals(
-        A.dau_total(lz, day), A.new_devices_daily(lz), O.gmv_total(orders(spark, base_dir), day), day
+        A.dau_total(on_day, day), A.new_devices_daily(lz), O.gmv_total(orders(spark, base_dir), day), day
     )
 
 
-def _hourlies(spark: SparkSession, base_dir: str):
-    lz = launches(spark, base_dir, distinct_posts=False)
+def _hourlies(spark: SparkSession, base_dir: str, day: str, days_before: int = 0):
+    """Hourly active devices and GMV; launches are read only for the dates needed."""
+    lz = launches(spark, base_dir, distinct_posts=False, day=day, days_before=days_before)
     return A.dau_hourly(A.first_launch_hours(lz)), O.gmv_hourly(orders(spark, base_dir))
 
 
 def realtime_hourly_map(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Hour-to-value maps of active devices and order value for the report date."""
-    dau_h, gmv_h = _hourlies(spark, base_dir)
+    dau_h, gmv_h = _hourlies(spark, base_dir, day)
     return RP.hourly_maps(dau_h, gmv_h, day)
 
 
 def hourly_vs_yesterday(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """Every hour of the report date next to the same hour the day before."""
-    dau_h, gmv_h = _hourlies(spark, base_dir)
+    dau_h, gmv_h = _hourlies(spark, base_dir, day, days_before=1)
     return RP.hourly_vs_yesterday(spark, dau_h, gmv_h, day)
 
 
