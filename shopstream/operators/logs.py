@@ -71,6 +71,16 @@ def decode_posts(posts: DataFrame) -> DataFrame:
     )
 
 
+def split_decoded(decoded: DataFrame, kind: str, distinct_posts: bool = True) -> Decoded:
+    """Launch (``startup``) or action (``event``) records and rejects of :func:`decode_posts` output.
+
+    Lets a job decode a micro-batch once, cache the narrow decoded rows and
+    take both record kinds and the rejects from the cache.
+    """
+    columns = LAUNCH_COLUMNS if kind == STARTUP else ACTION_COLUMNS
+    return _split(decoded, kind, columns, distinct_posts)
+
+
 def _split(decoded: DataFrame, kind: str, columns: tuple[str, ...], distinct_posts: bool) -> Decoded:
     is_kind = F.col("kind") == kind
     rows = decoded.where(is_kind & F.col("reason").isNull()).select(*columns)

@@ -63,10 +63,14 @@ def check_batch(spark: SparkSession, actions: DataFrame, paths: dict, batch_id:
         stored = K.read_versions(spark, store, ACTION_SCHEMA).where(
             F.col("day").isin(days) & (F.col(K.BATCH) <= batch_id)
         )
-        rows = AL.windowed(stored.join(touched.select("mid").distinct(), "mid", "left_semi"), size_ms, slide_ms)
-        rows = rows.join(touched, ["mid", "window_start"], "left_semi")
+        # Coupon accounts per bucket only grow as actions arrive, so a touched
+        # window that cannot alert now never alerted before: only candidate
+        # windows are checked and written.
+        near = AL.near_candidates(stored.join(touched.select("mid").distinct(), "mid", "left_semi"), size_ms)
+        rows = AL.windowed(near, size_ms, slide_ms).join(touched, ["mid", "window_start"], "left_semi").persist()
         alerting = AL.coupon_abuse(rows, ["mid", "window_start"])
-        checked = touched.join(alerting, ["mid", "window_start"], "left").select(
+        candidates = rows.select("mid", "window_start").distinct()
+        checked = candidates.join(alerting, ["mid", "window_start"], "left").select(
             "mid", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
             F.col("uids").isNotNull().alias("alerting"), "uids", "item_ids", "events",
             _day(F.col("window_start") + size_ms).alias("day"),
@@ -88,6 +92,7 @@ def check_batch(spark: SparkSession, actions: DataFrame, paths: dict, batch_id:
             F.col("window_end").isNotNull().alias("alerting"), "day",
         )
         K.write_version(out, alerts_t, batch_id, ["day"])
+        rows.unpersist()
     touched.unpersist()
 
 
@@ -100,11 +105,11 @@ def alert_job(spark: SparkSession, posts: DataFrame, out_dir: str):
     }
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = L.decode_actions(batch, distinct_posts=False)
+        parsed = L.decode_posts(batch).persist()
+        decoded = L.split_decoded(parsed, L.EVENT, distinct_posts=False)
         K.write_version(decoded.rejects, paths["quarantine"], batch_id)
         check_batch(spark, decoded.rows, paths, batch_id)
-        batch.unpersist()
+        parsed.unpersist()
 
     run_batches(posts, handle, f"{out_dir}/checkpoint", "coupon_alert_stream")
     return paths

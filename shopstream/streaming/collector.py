@@ -59,15 +59,14 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 
 def decode_job(spark: SparkSession, posts: DataFrame, kind: str, out_dir: str) -> dict:
     """Decode ``startup`` or ``event`` posts of a stream into a record table and a quarantine table."""
-    decode = {L.STARTUP: L.decode_launches, L.EVENT: L.decode_actions}[kind]
     paths = {"rows": f"{out_dir}/{kind}", "quarantine": f"{out_dir}/{kind}_quarantine"}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = decode(batch, distinct_posts=False)
+        parsed = L.decode_posts(batch).persist()
+        decoded = L.split_decoded(parsed, kind, distinct_posts=False)
         K.write_version(decoded.rows, paths["rows"], batch_id)
         K.write_version(decoded.rejects, paths["quarantine"], batch_id)
-        batch.unpersist()
+        parsed.unpersist()
 
     run_batches(posts, handle, f"{out_dir}/checkpoint_{kind}", f"decode_{kind}")
     return paths

@@ -55,11 +55,11 @@ def dau_job(spark: SparkSession, posts: DataFrame, table: str, quarantine: str,
     """Run the job on a stream of raw posts until the available input is done."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        decoded = L.decode_launches(batch, distinct_posts=False)
+        parsed = L.decode_posts(batch).persist()
+        decoded = L.split_decoded(parsed, L.STARTUP, distinct_posts=False)
         K.write_version(decoded.rejects, quarantine, batch_id)
         upsert_first_launches(spark, decoded.rows, table, batch_id)
-        batch.unpersist()
+        parsed.unpersist()
 
     return run_batches(posts, handle, checkpoint, "dau_stream")
 
