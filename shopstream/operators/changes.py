@@ -70,12 +70,13 @@ def route_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFram
         "topic",
         F.when(F.col("rows").isNotNull(), F.size("rows")).cast("int").alias("n_rows"),
     )
-    return out.dropDuplicates(["seq"]) if distinct_entries else out
+    # Entries of one seq are exact copies: a plain distinct (hash aggregation).
+    return out.distinct() if distinct_entries else out
 
 
 def dropped_counts(changes: DataFrame) -> DataFrame:
     """Entries sent nowhere, counted per table and event type (one per seq)."""
-    dropped = with_topic(changes).where(F.col("topic").isNull()).dropDuplicates(["seq"])
+    dropped = with_topic(changes).where(F.col("topic").isNull()).select("seq", "table_name", "event_type").distinct()
     return dropped.groupBy("table_name", "event_type").agg(F.count(F.lit(1)).alias("entries"))
 
 
@@ -132,7 +133,7 @@ def flatten_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFr
     """
     kept = with_topic(routable(changes)).where(F.col("topic").isNotNull())
     flat = explode_rows(kept, "seq", "topic", "change_ts", images=("after",))
-    return flat.dropDuplicates(["seq", "row_pos"]) if distinct_entries else flat
+    return flat.distinct() if distinct_entries else flat
 
 
 def as_messages(flat: DataFrame) -> DataFrame:
@@ -206,7 +207,7 @@ def user_versions(changes: DataFrame) -> DataFrame:
     """
     events = table_events(changes, USER_TABLE).where(
         F.col("event_type").isin("INSERT", "UPDATE", "DELETE")
-    ).dropDuplicates(["seq", "row_pos"])
+    ).distinct()
     w = Window.partitionBy("id").orderBy("seq", "row_pos")
     marked = events.select(
         "*",

@@ -88,8 +88,10 @@ def _split(decoded: DataFrame, kind: str, columns: tuple[str, ...], distinct_pos
         F.col("reason").isNotNull() & (F.col("kind").isNull() | is_kind)
     ).select(F.col("seq").alias("post_id"), "reason")
     if distinct_posts:
-        rows = rows.dropDuplicates(["seq"])
-        rejects = rejects.dropDuplicates(["post_id"])
+        # Rows of one post_id are exact copies, so decoding them gives equal
+        # rows: a plain distinct removes them with a hash aggregation (no sort).
+        rows = rows.distinct()
+        rejects = rejects.distinct()
     return Decoded(rows, rejects)
 
 
@@ -118,13 +120,13 @@ def decode_activity(posts: DataFrame, distinct_posts: bool = True) -> DataFrame:
     """Launches and actions together: ``seq, kind, mid, uid, ts`` of every decodable post."""
     rows = decode_posts(posts).where(F.col("kind").isNotNull() & F.col("reason").isNull())
     rows = rows.select("seq", "kind", "mid", "uid", "ts")
-    return rows.dropDuplicates(["seq"]) if distinct_posts else rows
+    return rows.distinct() if distinct_posts else rows
 
 
 def quarantine_counts(posts: DataFrame) -> DataFrame:
     """Posts that neither decoder accepts, counted per reason (each post_id once)."""
     rejected = decode_posts(posts).where(F.col("reason").isNotNull()).select("seq", "reason")
-    return rejected.dropDuplicates(["seq"]).groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
+    return rejected.distinct().groupBy("reason").agg(F.count(F.lit(1)).alias("posts"))
 
 
 def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS, distinct_posts: bool = True) -> DataFrame:
@@ -148,7 +150,7 @@ def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS, dis
         local_date(F.col("ts"), offset_hours).alias("log_date"),
         stamp_body(F.col("body"), F.col("ts")).alias("message"),
     )
-    return out.dropDuplicates(["post_id"]) if distinct_posts else out
+    return out.distinct() if distinct_posts else out
 
 
 def stamp_body(body: Column, ts_ms: Column) -> Column:
@@ -197,7 +199,7 @@ def post_quality(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> D
     )
     rows = flagged.groupBy("log_date").agg(F.count(F.lit(1)).alias("rows"))
     per_post = (
-        flagged.dropDuplicates(["post_id"])
+        flagged.distinct()
         .groupBy("log_date")
         .agg(
             F.count(F.lit(1)).alias("posts"),

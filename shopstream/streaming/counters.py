@@ -65,7 +65,7 @@ def count_new_launches(spark: SparkSession, launches: DataFrame, seen_table: str
     A redelivered post (same post id) is recognised against the stored ids
     of its bucket and counted once, however late it comes.
     """
-    batch = launches.select("seq", "ch").dropDuplicates(["seq"]).withColumn(
+    batch = launches.select("seq", "ch").distinct().withColumn(
         "bucket", floor_div(F.col("seq"), SEQ_BUCKET)
     ).persist()
     buckets = [r[0] for r in batch.select("bucket").distinct().collect()]
