@@ -260,3 +260,13 @@ SELECT f.log_date, f.ch, count(*) AS new_devices
 FROM firsts f JOIN fd ON fd.mid = f.mid AND fd.log_date = f.log_date
 GROUP BY f.log_date, f.ch
 """
+
+# The compacted first-launch table: one row per device and date.
+DAU_TABLE_COMPACTION_SQL = CALENDAR_SQL + """
+SELECT log_date, mid, log_hour, seq, ts FROM firsts
+"""
+
+# One date of the first-launch table.
+SERVING_DAY_READ_SQL = CALENDAR_SQL + f"""
+SELECT log_date, mid, log_hour, seq, ts FROM firsts WHERE log_date = '{REPORT_DATE}'
+"""

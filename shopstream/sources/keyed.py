@@ -63,3 +63,23 @@ def latest(versions: DataFrame, keys: Sequence[str], order: Sequence[Column | st
         F.max_by(F.struct(*cols), F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])).alias("_v")
     )
     return picked.select(*keys, "_v.*")
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    target: str,
+    partition_by: Sequence[str] = (),
+    order: Sequence[Column | str] = (BATCH,),
+) -> DataFrame:
+    """Write the latest row per key of the table at ``path`` to a new table at ``target``.
+
+    Readers of a long-running table pay for every stored version; a periodic
+    compaction writes one row per key elsewhere and leaves the source as it
+    is (``target`` must not exist yet).  The compacted table is returned.
+    """
+    current = latest(read_versions(spark, path, schema), keys, order).drop(BATCH)
+    current.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    return spark.read.schema(schema).parquet(target)

@@ -77,8 +77,7 @@ def compact_dau(spark: SparkSession, table: str, target: str) -> DataFrame:
 
     The source table is left as it is; ``target`` must not exist yet.
     """
-    read_dau(spark, table).write.mode("errorifexists").partitionBy("log_date").parquet(target)
-    return spark.read.schema(DAU_SCHEMA).parquet(target).select(*DAU_COLUMNS)
+    return K.compact(spark, table, DAU_SCHEMA, ["log_date", "mid"], target, ["log_date"]).select(*DAU_COLUMNS)
 
 
 def run_dau_stream(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> str:
