@@ -136,7 +136,9 @@ def collect_posts(posts: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS, dis
     when ``type`` is exactly that string and ``event`` otherwise, ``ts`` the
     arrival epoch ms, ``log_date`` the arrival date on the shop clock and
     ``message`` the body with its ``ts`` field set to the arrival time (all
-    other fields and values unchanged).
+    other fields and values unchanged).  A field repeated within one object
+    keeps its last value when the session's map-key policy is last-wins; the
+    streaming collector applies that policy around its own write.
     """
     parsed = J.parse_body(F.col("body"), ("type",))
     ts = epoch_millis("recv_ts")

@@ -12,6 +12,8 @@ restart rewrites exactly its own files; readers keep one row per post.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,26 @@ ARCHIVE_SCHEMA = T.StructType(
 )
 
 
+# A field repeated in one JSON object keeps its last value, as JSON readers do.
+LAST_VALUE_WINS = {"spark.sql.mapKeyDedupPolicy": "LAST_WIN", "spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict):
+    """Apply SQL settings for the duration of a block, then restore the previous values."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def collect_job(spark: SparkSession, posts: DataFrame, out_dir: str) -> dict:
     paths = {"archive": f"{out_dir}/archive", "topics": f"{out_dir}/topics"}
 
@@ -40,7 +62,8 @@ def collect_job(spark: SparkSession, posts: DataFrame, out_dir: str) -> dict:
         batch.persist()
         archived = batch.withColumn("arrival_date", local_date(epoch_millis("recv_ts")))
         K.write_version(archived, paths["archive"], batch_id, ["arrival_date"])
-        K.write_version(L.collect_posts(batch, distinct_posts=False), paths["topics"], batch_id, ["topic"])
+        with session_settings(batch.sparkSession, LAST_VALUE_WINS):
+            K.write_version(L.collect_posts(batch, distinct_posts=False), paths["topics"], batch_id, ["topic"])
         batch.unpersist()
 
     run_batches(posts, handle, f"{out_dir}/checkpoint", "collect_app_logs")

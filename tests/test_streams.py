@@ -185,3 +185,23 @@ def test_replayed_batch_rewrites_only_itself(spark):
     SO.upsert_orders(spark, b, orders_t, hours_t, 1)
     assert spark_rows(SO.read_orders(spark, orders_t)) == spark_rows(changes.order_rows(spark, base))
     assert spark_rows(SO.read_hours(spark, hours_t)) == spark_rows(changes.gmv_hourly(spark, base))
+
+
+def test_collector_keeps_last_value_of_repeated_fields(spark):
+    import datetime as dt
+    import json
+
+    # Made-up posts whose bodies repeat a field name, at the top level and nested.
+    folder = tempfile.mkdtemp(prefix="run-dupkeys-")
+    rows = [
+        (1, dt.datetime(2026, 2, 14, 1, 0, 0), '{"type":"startup","mid":"a","mid":"b","ts":5}'),
+        (2, dt.datetime(2026, 2, 14, 1, 0, 1), '{"type":"event","x":{"k":1,"k":2}}'),
+    ]
+    spark.createDataFrame(rows, "post_id long, recv_ts timestamp, body string").coalesce(1).write.parquet(
+        f"{folder}/log_posts.parquet"
+    )
+    out = tempfile.mkdtemp(prefix="run-dupkeys-out-")
+    paths = SC.run_collector(spark, folder, out)
+    got = {r["post_id"]: json.loads(r["message"]) for r in SC.read_messages(spark, paths["topics"]).collect()}
+    assert got[1]["mid"] == "b" and got[2]["x"] == {"k": 2}
+    assert spark.conf.get("spark.sql.mapKeyDedupPolicy") != "LAST_WIN"
