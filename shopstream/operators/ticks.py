@@ -74,14 +74,16 @@ def sessions(ticks: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """Per-key sessions: start, end (last tick + gap), count, sum of times and time-ordered trace."""
     partial = {
         "_cnt": F.count(F.lit(1)),
-        "_sum": F.sum("ts"),
+        # A very long session of a hot key could pass 2^63 ms in total:
+        # try_sum gives null there instead of failing the whole job.
+        "_sum": F.try_sum("ts"),
         "_trace": F.concat_ws(
             ",", F.transform(F.sort_array(F.collect_list(F.struct("ts", "line_no"))), lambda x: x["ts"].cast("string"))
         ),
     }
     merge = {
         "cnt": F.sum("_cnt").cast("bigint"),
-        "sum_ts": F.sum("_sum").cast("bigint"),
+        "sum_ts": F.try_sum("_sum").cast("bigint"),
         "trace": F.concat_ws(
             ",",
             F.transform(

@@ -90,7 +90,7 @@ def tick_sessions(ticks: DataFrame, delay: str = "3 seconds") -> DataFrame:
     """Sessions with a gap of 4 s: count, sum of times and the time-ordered trace."""
     aggs = [
         F.count(F.lit(1)).alias("cnt"),
-        F.sum("ts").alias("sum_ts"),
+        F.try_sum("ts").alias("sum_ts"),
         F.concat_ws(",", F.transform(F.sort_array(F.collect_list(F.struct("ts", "line_no"))),
                                      lambda x: x["ts"].cast("string"))).alias("trace"),
     ]
