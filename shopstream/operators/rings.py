@@ -6,8 +6,8 @@ algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
 SoCC 2014), which converges in O(log^2 n) rounds whatever the diameter of
 the graph.  Each round is a pair of grouped aggregates and joins over the
 edge list; the edge list is checkpointed to the shared checkpoint folder
-every round so the lineage stays short and a lost executor only repeats one
-round.
+once per round so the lineage stays short and a lost executor only repeats
+one round.
 
 Node ids are texts prefixed ``0`` for devices and ``1`` for accounts, so the
 smallest node of a component is always its smallest device (in binary text
@@ -57,10 +57,13 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
     for _ in range(max_rounds):
-        large = _large_star(current).checkpoint()
-        small = _small_star(large).checkpoint()
-        # Converged when a round leaves the edge set unchanged.
-        changed = small.exceptAll(current).limit(1).count() + current.exceptAll(small).limit(1).count()
+        small = _small_star(_large_star(current)).checkpoint()
+        # Converged when a round leaves the edge set unchanged: one join finds
+        # an edge present on only one side.
+        diff = small.withColumn("_new", F.lit(True)).join(
+            current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer"
+        ).where(F.col("_new").isNull() | F.col("_old").isNull())
+        changed = diff.limit(1).count()
         current = small
         if changed == 0:
             break
