@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.encoding import default_tokenizer
 from shopstream.llm.packing import pack_documents
+from shopstream.llm.toxicity import train_toxicity
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -15,3 +16,26 @@ def documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document packed into training sequences of 2048 tokens, one row per piece."""
     return pack_documents(documents(spark, base_dir), default_tokenizer())
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Whether a document is kept out of training: one in five, by the checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def training_texts(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
+    """Texts and one label of the labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", label).where(f"{label} is not null")
+    return documents(spark, base_dir).select("doc_id", "text").join(labels.where(~held_out()), "doc_id")
+
+
+def scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= threshold).cast("int")
+    )
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is toxic."""
+    model = train_toxicity(training_texts(spark, base_dir, "toxic"))
+    return scored(documents(spark, base_dir), model.score(F.col("text")), 0.5)
