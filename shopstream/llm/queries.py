@@ -6,8 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.encoding import default_tokenizer
 from shopstream.llm.packing import pack_documents
+from shopstream.llm.quality import train_quality
+from shopstream.llm.samples import bounded_sample
 from shopstream.llm.toxicity import train_toxicity
 
+#: Labelled and unlabelled documents that a classifier is fitted on, at most.
+MOST_LABELLED = 8_000
+
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/documents.parquet")
@@ -23,10 +28,11 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def training_texts(spark: SparkSession, base_dir: str, label: str) -> DataFrame:
-    """Texts and one label of the labelled documents that are not held out."""
-    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", label).where(f"{label} is not null")
-    return documents(spark, base_dir).select("doc_id", "text").join(labels.where(~held_out()), "doc_id")
+def training_texts(spark: SparkSession, base_dir: str, label: str, most: int = MOST_LABELLED) -> DataFrame:
+    """Texts and one label of about ``most`` labelled documents that are not held out."""
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").select("doc_id", label)
+    sample = bounded_sample(labels.where(F.col(label).isNotNull() & ~held_out()), most, "doc_id")
+    return documents(spark, base_dir).select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def scored(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
@@ -39,3 +45,10 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each document is toxic."""
     model = train_toxicity(training_texts(spark, base_dir, "toxic"))
     return scored(documents(spark, base_dir), model.score(F.col("text")), 0.5)
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each document is of good quality."""
+    good = training_texts(spark, base_dir, "quality").where("quality = 1")
+    unlabelled = bounded_sample(documents(spark, base_dir).where(~held_out()), MOST_LABELLED, "doc_id")
+    return scored(documents(spark, base_dir), train_quality(good, unlabelled).score(F.col("text")), 0.3)

@@ -27,8 +27,6 @@ EDGES = b".,;:!?*&%$#|\"'()"
 TAIL = b" " + b"\0" * 8
 #: Bytes that a window must save before its words are measured.
 SUSPICIOUS = 2
-#: Labelled texts that training reads at most.
-MOST_TEXTS = 12_000
 COMMON_WORDS, MARKED_BYTES = 2_300, 6_000
 
 
@@ -114,21 +112,23 @@ def beginnings(words: set[str]) -> set[str]:
 
 def marks(texts: list[tuple[set[str], int]], least: int = 4, deviations: float = 6) -> list[str]:
     """Words and word beginnings that toxic texts hold far more often than chance allows."""
-    counts = [Counter(), Counter()]
-    for words, label in texts:
-        counts[label].update(beginnings(words))
     n_toxic = sum(label for _, label in texts)
     n_other = len(texts) - n_toxic
+    counts = [Counter(), Counter(p for words, label in texts if label for p in beginnings(words))]
+    counts[1] = {p: n for p, n in counts[1].items() if n >= least}
+    for words, label in texts:
+        if not label:
+            counts[0].update(p for p in beginnings(words) if p in counts[1])
     found = {}
     for part, n in counts[1].items():
-        if n >= least and n_other:
+        if n_other:
             m = counts[0][part]
             pooled = (n + m + 1) / len(texts) * (1 / n_toxic + 1 / n_other)
             strength = (n / n_toxic - m / n_other) / math.sqrt(pooled)
             if strength > deviations:
                 found[part] = strength
     kept: list[str] = []
-    for part in sorted(found, key=lambda p: (-found[p], p)):
+    for part in sorted(found, key=lambda p: (-found[p], -len(p), p)):
         if not any(part in k or k in part for k in kept):
             kept.append(part)
     return kept
@@ -145,24 +145,16 @@ def logistic_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[floa
     return float(w[0]), float(w[1])
 
 
-def train_toxicity(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", most_texts: int = MOST_TEXTS
-) -> ToxicityModel:
-    """Learns both dictionaries and the calibration from labelled texts.
+def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learns both dictionaries and the calibration from a bounded sample of labelled texts.
 
-    Reads at most ``most_texts`` rows, those with the smallest hash of their
-    text.  Rows with a null text or label are left out.  Where no wording marks
-    toxic texts, every text scores their share among the labelled ones.
+    The rows are brought to the driver, so pass some thousands (see
+    ``bounded_sample``).  Rows with a null text or label are left out.  Where no
+    wording marks toxic texts, every text scores their share among the labelled ones.
     """
     text, label = F.col(text_col).cast("string"), F.col(label_col).cast("int")
-    sample = (
-        labelled.select(text.alias("text"), label.alias("label"))
-        .where("text is not null and label in (0, 1)")
-        .orderBy(F.xxhash64("text"), "text", "label")
-        .limit(most_texts)
-        .collect()
-    )
-    texts = [(r.text, r.label) for r in sample]
+    sample = labelled.select(text.alias("text"), label.alias("label")).where("text is not null and label in (0, 1)")
+    texts = sorted((r.text, r.label) for r in sample.toLocalIterator())
     single = without_copies(texts)
     found = marks(single)
     y = np.array([label for _, label in texts], dtype=float)
