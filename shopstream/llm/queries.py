@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.encoding import default_tokenizer
 from shopstream.llm.packing import pack_documents
+from shopstream.llm.personal_data import find_personal_data
 from shopstream.llm.quality import train_quality
 from shopstream.llm.samples import bounded_sample
 from shopstream.llm.toxicity import train_toxicity
@@ -52,3 +53,10 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     good = training_texts(spark, base_dir, "quality").where("quality = 1")
     unlabelled = bounded_sample(documents(spark, base_dir).where(~held_out()), MOST_LABELLED, "doc_id")
     return scored(documents(spark, base_dir), train_quality(good, unlabelled).score(F.col("text")), 0.3)
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document: counts and checksum of the exact patterns, and all spans."""
+    found = find_personal_data(documents(spark, base_dir))
+    counts = [c for c in found.columns if c.startswith("n_")]
+    return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
