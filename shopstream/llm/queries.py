@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.encoding import default_tokenizer
+from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.personal_data import find_personal_data
 from shopstream.llm.quality import train_quality
@@ -60,3 +61,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     found = find_personal_data(documents(spark, base_dir))
     counts = [c for c in found.columns if c.startswith("n_")]
     return found.select("doc_id", *counts, F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(documents(spark, base_dir), n=3, share=(9, 10))
