@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shopstream.llm.boilerplate import remove_widespread_lines
 from shopstream.llm.encoding import default_tokenizer
 from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.packing import pack_documents
@@ -66,3 +67,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_groups(documents(spark, base_dir), n=3, share=(9, 10))
+
+
+def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that stand on more than ten sites."""
+    return remove_widespread_lines(documents(spark, base_dir)).select("doc_id", "removed_lines", "text")
