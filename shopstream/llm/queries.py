@@ -11,6 +11,7 @@ from shopstream.llm.packing import pack_documents
 from shopstream.llm.personal_data import find_personal_data
 from shopstream.llm.quality import train_quality
 from shopstream.llm.samples import bounded_sample
+from shopstream.llm.token_counts import token_count
 from shopstream.llm.toxicity import train_toxicity
 
 #: Labelled and unlabelled documents that a classifier is fitted on, at most.
@@ -72,3 +73,9 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the lines that stand on more than ten sites."""
     return remove_widespread_lines(documents(spark, base_dir)).select("doc_id", "removed_lines", "text")
+
+
+def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary."""
+    count = token_count(F.col("text"), default_tokenizer("piece_bpe_32k.model"))
+    return documents(spark, base_dir).select("doc_id", count.alias("n_tokens"))
