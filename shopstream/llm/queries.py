@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.boilerplate import remove_widespread_lines
+from shopstream.llm.contamination import benchmark_matches
 from shopstream.llm.encoding import default_tokenizer
 from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.packing import pack_documents
@@ -79,3 +80,8 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document under a unigram vocabulary."""
     count = token_count(F.col("text"), default_tokenizer("piece_bpe_32k.model"))
     return documents(spark, base_dir).select("doc_id", count.alias("n_tokens"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that repeat a benchmark item, with the item."""
+    return benchmark_matches(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
