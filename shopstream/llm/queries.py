@@ -11,6 +11,7 @@ from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.packing import pack_documents
 from shopstream.llm.personal_data import find_personal_data
 from shopstream.llm.quality import train_quality
+from shopstream.llm.quality_rules import kept_by, learn_rules, text_statistics
 from shopstream.llm.samples import bounded_sample
 from shopstream.llm.token_counts import token_count
 from shopstream.llm.toxicity import train_toxicity
@@ -85,3 +86,17 @@ def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that repeat a benchmark item, with the item."""
     return benchmark_matches(documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Statistics of every document, and whether fixed limits and learned rules keep it."""
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    labelled = training_texts(spark, base_dir, "quality").withColumn("row", F.struct("doc_id", "quality"))
+    passed = F.when(~failed, F.col("row.quality")).alias("quality")
+    rules = learn_rules(text_statistics(labelled, "row").select(passed, "*"))
+    return (
+        text_statistics(documents(spark, base_dir))
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & kept_by(rules))
+        .drop("n_upper", "n_distinct")
+    )
