@@ -12,6 +12,7 @@ from shopstream.llm.packing import pack_documents
 from shopstream.llm.personal_data import find_personal_data
 from shopstream.llm.quality import train_quality
 from shopstream.llm.quality_rules import kept_by, learn_rules, text_statistics
+from shopstream.llm.repeated_text import remove_repeated_text
 from shopstream.llm.samples import bounded_sample
 from shopstream.llm.token_counts import token_count
 from shopstream.llm.toxicity import train_toxicity
@@ -100,3 +101,8 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & kept_by(rules))
         .drop("n_upper", "n_distinct")
     )
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What removing all repeated 200-byte strings leaves of every document."""
+    return remove_repeated_text(documents(spark, base_dir)).drop("kept")
