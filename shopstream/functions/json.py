@@ -24,6 +24,8 @@ ACTION_FIELDS = ("mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "n
 
 # A JSON object: optional leading whitespace, then an opening brace.
 OBJECT_START = r"^[ \t\r\n]*\{"
+OBJECT_END = r"\}[ \t\r\n]*\z"
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def body_schema(fields: Sequence[str]) -> T.StructType:
@@ -37,7 +39,7 @@ def body_schema(fields: Sequence[str]) -> T.StructType:
 
 def parse_body(body: Column, fields: Sequence[str]) -> Column:
     """Struct of the named fields of a JSON body (see module docstring)."""
-    return F.from_json(body, body_schema(fields), {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(body, body_schema(fields), STRICT | {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
 def is_object(body: Column, parsed: Column) -> Column:
@@ -45,6 +47,8 @@ def is_object(body: Column, parsed: Column) -> Column:
     return (
         body.isNotNull()
         & body.rlike(OBJECT_START)
+        & body.rlike(OBJECT_END)
+        & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
         & parsed.isNotNull()
         & parsed.getField(CORRUPT).isNull()
     )

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 TOKEN_PATTERN = r"\p{IsHan}|[\p{L}\p{Nd}&&[^\p{IsHan}]]+"
 
 # A plain decimal number: optional minus sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional minus sign and digits.
-PLAIN_INTEGER = r"^-?[0-9]+$"
+PLAIN_INTEGER = r"^-?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Masked phones keep this many leading characters, then a fixed run of stars.
 PHONE_KEEP = 4
@@ -43,8 +43,15 @@ def mask_phone(tel: Column | str) -> Column:
 def money(text: Column | str) -> Column:
     """Plain decimal text rounded half up to 2 places; anything else is null."""
     c = _col(text)
-    wide = F.when(c.rlike(PLAIN_DECIMAL), c).try_cast("decimal(38,10)")
-    return F.round(wide, 2).try_cast("decimal(18,2)")
+    # The third decimal alone decides how the second is rounded.
+    cut = F.regexp_extract(c, r"^-?[0-9]+(\.[0-9]{1,3})?", 0)
+    return F.round(F.when(c.rlike(PLAIN_DECIMAL), cut).try_cast("decimal(38,3)"), 2).try_cast("decimal(18,2)")
+
+
+def exact_decimal(text: Column | str) -> Column:
+    """Plain decimal text with up to 10 decimals, not rounded to cents; anything else is null."""
+    c = _col(text)
+    return F.when(c.rlike(PLAIN_DECIMAL), c).try_cast("decimal(28,10)")
 
 
 def plain_int(text: Column | str) -> Column:

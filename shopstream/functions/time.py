@@ -26,12 +26,12 @@ def _col(c: Column | str) -> Column:
 def epoch_millis(ts: Column | str) -> Column:
     """Epoch milliseconds of a TIMESTAMP, truncated toward negative infinity."""
     micros = F.unix_micros(_col(ts))
-    return ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("bigint")
+    return floor_div(micros, 1000)
 
 
 def floor_div(value: Column, divisor: int) -> Column:
     """Integer division rounding toward negative infinity."""
-    return ((value - F.pmod(value, F.lit(divisor))) / divisor).cast("bigint")
+    return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
 def local_date(ms: Column | str, offset_hours: float = SHOP_OFFSET_HOURS) -> Column:

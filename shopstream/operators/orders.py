@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.text import money, plain_int
+from shopstream.functions.text import exact_decimal, plain_int
 
 
 def _gmv():
@@ -80,7 +80,7 @@ def top_selling_skus(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
         "sku_name",
         "seq",
         "row_pos",
-        money("order_price").alias("price"),
+        exact_decimal("order_price").alias("price"),
         plain_int("sku_num").alias("units"),
     ).where(F.col("price").isNotNull() & F.col("units").isNotNull())
     dated = orders.where(F.col("create_date").isNotNull()).select(
@@ -89,7 +89,7 @@ def top_selling_skus(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     sold = priced.join(dated, "order_id")
     per = sold.groupBy("create_date", "sku_id").agg(
         F.sum("units").cast("bigint").alias("units"),
-        F.sum(F.col("price") * F.col("units")).cast("decimal(38,2)").alias("revenue"),
+        F.round(F.sum(F.col("price") * F.col("units")), 2).cast("decimal(38,2)").alias("revenue"),
         F.max_by("sku_name", F.struct("seq", "row_pos")).alias("sku_name"),
     )
     w = Window.partitionBy("create_date").orderBy(F.desc("revenue"), F.asc("sku_id"))

@@ -6,7 +6,7 @@ and revenue reports, so these joins and unions run on a few hundred rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MONEY = "decimal(38,2)"
@@ -46,7 +46,7 @@ def _hour_values(metric: str, dau_hourly: DataFrame, gmv_hourly: DataFrame) -> D
 
 def hourly_map(metric: str, dau_hourly: DataFrame, gmv_hourly: DataFrame, day: str) -> DataFrame:
     """One row ``(metric, today)``: hour-to-value map of ``day``; hours without data are absent."""
-    values = _hour_values(metric, dau_hourly, gmv_hourly).where(F.col("date") == F.lit(day))
+    values = _hour_values(metric, dau_hourly, gmv_hourly).where((F.col("date") == F.lit(day)) & F.col("hour").isNotNull())
     entries = F.sort_array(F.collect_list(F.struct("hour", "value")))
     return values.agg(F.map_from_entries(entries).alias("today")).select(F.lit(metric).alias("metric"), "today")
 
@@ -87,13 +87,9 @@ def day_over_day(daily: DataFrame) -> DataFrame:
 
     ``daily``: ``metric, dt, value`` (``dt`` as ``yyyy-MM-dd``).
     """
-    cur = daily.where(F.col("value").isNotNull())
-    prev = cur.select(
-        "metric",
-        F.date_add(F.col("dt").try_cast("date"), 1).cast("string").alias("dt"),
-        F.col("value").alias("prev_value"),
-    )
-    j = cur.join(prev, ["metric", "dt"], "left")
+    by_date = Window.partitionBy("metric").orderBy("dt")
+    follows = F.date_add(F.lag("dt").over(by_date).try_cast("date"), 1).cast("string") == F.col("dt")
+    j = daily.where(F.col("value").isNotNull()).withColumn("prev_value", F.when(follows, F.lag("value").over(by_date)))
     pct = F.when(
         F.col("prev_value").isNotNull() & (F.col("prev_value") != 0),
         (F.col("value") - F.col("prev_value")).cast("double") / F.col("prev_value").cast("double") * 100.0,

@@ -23,7 +23,6 @@ from shopstream.session import checkpoint_root
 
 DEVICE = "0"
 ACCOUNT = "1"
-MAX_ROUNDS = 100
 
 
 def _neighbours(edges: DataFrame) -> DataFrame:
@@ -49,14 +48,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.where(F.col("u") != F.col("v")).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of an undirected edge list ``(u, v)``.
 
     ``root`` is the smallest node of the node's component.
     """
     checkpoint_root(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         small = _small_star(_large_star(current)).checkpoint()
         # Converged when a round leaves the edge set unchanged: one join finds
         # an edge present on only one side.
@@ -65,10 +65,6 @@ def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
         ).where(F.col("_new").isNull() | F.col("_old").isNull())
         changed = diff.limit(1).count()
         current = small
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     stars = current.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
     roots = stars.select(F.col("root").alias("node"), F.col("root").alias("root"))
     return stars.unionByName(roots).groupBy("node").agg(F.min("root").alias("root"))

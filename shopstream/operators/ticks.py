@@ -14,7 +14,7 @@ from shopstream.functions.time import sliding_starts, window_start
 from shopstream.operators.sessions import gap_sessions
 
 # The time field: 1 to 18 ASCII digits (always fits a signed 64-bit integer).
-TIME_FIELD = r"^[0-9]{1,18}$"
+TIME_FIELD = r"^[0-9]{1,18}\z"
 
 TUMBLING_MS = 5000
 SLIDING_MS = 4000
