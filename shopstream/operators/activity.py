@@ -14,7 +14,7 @@ costs one partial row per task, not one giant sorted partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import SHOP_OFFSET_HOURS, local_date, local_hour
@@ -183,3 +183,23 @@ def device_sessions(activity: DataFrame, gap_ms: int = 1_800_000) -> DataFrame:
         (F.col("posts") - F.col("launches")).cast("bigint").alias("actions"),
         "users",
     )
+
+
+def device_growth(launches: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
+    """New, retained, returned and lapsed devices per date.
+
+    A device lapses on the day after an active date if it is not active then,
+    so the day after the last launches has a row too.
+    """
+    days = launches.select("mid", local_date("ts", offset_hours).cast("date").alias("day")).distinct()
+    by_day = Window.partitionBy("mid").orderBy("day")
+    near = days.select("day", F.lag("day").over(by_day).alias("before"), F.lead("day").over(by_day).alias("after"))
+    next_day = F.date_add("day", 1)
+    kind = F.when(F.col("before").isNull(), "new").when(F.date_add("before", 1) == F.col("day"), "retained")
+    active = near.select("day", kind.otherwise("returned").alias("kind"))
+    lapsed = near.where(~F.col("after").eqNullSafe(next_day)).select(next_day.alias("day"), F.lit("lapsed").alias("kind"))
+    counts = active.unionByName(lapsed).groupBy(F.col("day").cast("string").alias("log_date"))
+    return counts.agg(
+        F.count_if(F.col("kind") != "lapsed").alias("active"),
+        *[F.count_if(F.col("kind") == k).alias(k) for k in ("new", "retained", "returned", "lapsed")],
+    )

@@ -199,3 +199,54 @@ def coupon_order_conversion(
         "log_date", "coupon_accounts", F.coalesce("ordered", F.lit(0)).cast("bigint").alias("ordered")
     )
     return out.withColumn("rate", F.col("ordered").cast("double") / F.col("coupon_accounts"))
+
+
+def alert_daily_summary(
+    alerts: DataFrame, actions: DataFrame, provinces: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS
+) -> DataFrame:
+    """Alerts and coupon takes per day and area, and the share of takes on devices with an alert that day.
+
+    An alert belongs to the area of the last action in its window.  ``alerts``
+    are throttled alerts; ``actions`` must hold each post once.
+    """
+    day = local_date("window_end", offset_hours).alias("log_date")
+    bucket = floor_div(F.col("ts"), WINDOW_MS)
+    start = F.col("window_end") - WINDOW_MS
+    # A window touches two buckets of its own length.
+    near = alerts.select(
+        "alert_id", "mid", "window_end", F.explode(F.array(floor_div(start, WINDOW_MS), floor_div(start, WINDOW_MS) + 1)).alias("bucket")
+    )
+    inside = near.join(actions.select("mid", "ts", "seq", "area", bucket.alias("bucket")), ["mid", "bucket"]).where(
+        (F.col("ts") >= start) & (F.col("ts") < F.col("window_end"))
+    )
+    placed = inside.groupBy("alert_id", "window_end").agg(F.max_by(F.struct("area"), F.struct("ts", "seq")).alias("last"))
+    raised = placed.select(day, "last.area", F.lit("alerts").alias("kind"))
+    alerting = alerts.select("mid", day, F.lit(True).alias("alerting")).distinct()
+    takes = actions.where(_is_coupon()).select("mid", local_date("ts", offset_hours).alias("log_date"), "area")
+    taken = takes.join(alerting, ["mid", "log_date"], "left").select(
+        "log_date", "area", F.when(F.col("alerting"), "alerting_takes").otherwise("takes").alias("kind")
+    )
+    counts = raised.unionByName(taken).groupBy("log_date", "area").agg(
+        F.count_if(F.col("kind") == "alerts").alias("alerts"),
+        F.count_if(F.col("kind") != "alerts").alias("takes"),
+        F.count_if(F.col("kind") == "alerting_takes").alias("alerting_takes"),
+    )
+    names = provinces.groupBy(F.col("area_code").alias("area")).agg(F.min_by("name", "province_id").alias("province_name"))
+    return counts.join(names, "area", "left").select(
+        "log_date", "area", "province_name", "alerts", "takes", "alerting_takes",
+        F.try_divide("alerting_takes", "takes").alias("share"),
+    )
+
+
+def sku_funnel(actions: DataFrame, sold: DataFrame, offset_hours: float = SHOP_OFFSET_HOURS) -> DataFrame:
+    """Clicks, cart adds and coupon takes per item and day next to the units sold.
+
+    ``actions`` must hold each post once; ``sold``: ``create_date, sku_id, units``.
+    """
+    steps = {CLICK: "clicks", "addCart": "cart_adds", COUPON: "coupon_takes"}
+    done = actions.where(F.col("evid").isin(*steps) & F.col("itemid").isNotNull()).groupBy(
+        local_date("ts", offset_hours).alias("dt"), F.col("itemid").alias("sku_id")
+    ).agg(*[F.count_if(F.col("evid") == k).alias(v) for k, v in steps.items()])
+    units = sold.where(F.col("sku_id").isNotNull()).groupBy(F.col("create_date").alias("dt"), "sku_id").agg(F.sum("units").alias("units"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in (*steps.values(), "units")]
+    return done.join(units, ["dt", "sku_id"], "full").select("dt", "sku_id", *counts)

@@ -47,3 +47,12 @@ def late_per_window(df: DataFrame, order: str, ts: str, size_ms: int) -> DataFra
     return late.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("late"), F.max(F.col("watermark") - F.col(ts)).alias("max_delay_ms")
     )
+
+
+def late_per_channel(launches: DataFrame, size_ms: int) -> DataFrame:
+    """Late launches per channel and window; the watermark follows all channels together."""
+    late = late_rows(launches, "seq", "ts", size_ms).groupBy("ch", "window_start").agg(
+        F.count("*").alias("late"), F.max(F.col("watermark") - F.col("ts")).alias("max_delay_ms")
+    )
+    end = (F.col("window_start") + size_ms).alias("window_end")
+    return late.select("ch", "window_start", end, "late", "max_delay_ms")

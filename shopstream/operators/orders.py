@@ -67,13 +67,8 @@ def amount_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
-def top_selling_skus(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` items with most revenue per order creation date.
-
-    ``orders``: ``id, create_date``; ``lines``: ``id, order_id, sku_id, sku_name,
-    order_price, sku_num, seq, row_pos``.  Lines whose price is not a plain
-    decimal or quantity not a plain integer are skipped.
-    """
+def sold_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines of captured orders with their creation date, exact ``price`` and ``units``."""
     priced = lines.select(
         "order_id",
         "sku_id",
@@ -86,7 +81,17 @@ def top_selling_skus(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFr
     dated = orders.where(F.col("create_date").isNotNull()).select(
         F.col("id").alias("order_id"), "create_date"
     )
-    sold = priced.join(dated, "order_id")
+    return priced.join(dated, "order_id")
+
+
+def top_selling_skus(orders: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` items with most revenue per order creation date.
+
+    ``orders``: ``id, create_date``; ``lines``: ``id, order_id, sku_id, sku_name,
+    order_price, sku_num, seq, row_pos``.  Lines whose price is not a plain
+    decimal or quantity not a plain integer are skipped.
+    """
+    sold = sold_lines(orders, lines)
     per = sold.groupBy("create_date", "sku_id").agg(
         F.sum("units").cast("bigint").alias("units"),
         F.round(F.sum(F.col("price") * F.col("units")), 2).cast("decimal(38,2)").alias("revenue"),

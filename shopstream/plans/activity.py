@@ -104,6 +104,11 @@ def dau_by_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.dau_by_dimension(A.first_launches(launches(spark, base_dir, distinct_posts=False)))
 
 
+def device_growth_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New, retained, returned and lapsed devices per date."""
+    return A.device_growth(launches(spark, base_dir, distinct_posts=False))
+
+
 def dau_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct active devices per date."""
     return A.dau_approx(launches(spark, base_dir, distinct_posts=False))

@@ -15,6 +15,7 @@ from shopstream.operators import late as LT
 from shopstream.operators import logs as L
 from shopstream.operators import rings as R
 from shopstream.plans.activity import LAUNCHES_SQL, actions, launches, posts
+from shopstream.sources.tables import PROVINCES, read_table
 
 
 def coupon_abuse_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,6 +53,24 @@ def late_action_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return LT.late_per_window(actions(spark, base_dir), "seq", "ts", MS_PER_MINUTE)
 
 
+def late_launch_drops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches that came after their 10-second channel window had closed."""
+    return LT.late_per_channel(launches(spark, base_dir), 10_000)
+
+
+def coupon_alert_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Coupon alerts and takes per day and province."""
+    provinces = read_table(spark, base_dir, PROVINCES)
+    return AL.alert_daily_summary(coupon_alerts_throttled(spark, base_dir), actions(spark, base_dir), provinces)
+
+
+def sku_sales_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks, cart adds, coupon takes and units sold per item and day."""
+    from shopstream.plans.changes import sold_lines
+
+    return AL.sku_funnel(actions(spark, base_dir), sold_lines(spark, base_dir))
+
+
 def channel_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launches per channel and 10-second window."""
     return CH.channel_window_counts(launches(spark, base_dir))

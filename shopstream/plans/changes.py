@@ -90,6 +90,13 @@ def payment_conversion_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.payment_conversion(changes(spark, base_dir))
 
 
+def sold_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted order lines with the creation date of their order."""
+    f = flat(spark, base_dir)
+    o = S.latest_orders(f).select("id", create_date("create_time").alias("create_date"))
+    return O.sold_lines(o, S.latest_lines(f))
+
+
 def top_selling_skus(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten items with most revenue per order creation date."""
     f = flat(spark, base_dir)
