@@ -34,6 +34,8 @@ SAMPLE, COMMON = 4_000, 0.002
 TILES = 3
 #: Sizes of one band differ by up to this factor.
 BAND = 1.25
+#: Rows of a few numbers each that may be sent to every executor; more rows are shuffled.
+MOST_BROADCAST = 1_000_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -63,27 +65,33 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
-def bitmap(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Bits at the places that the hashes name, packed into bytes."""
+def bitmap(hashes: np.ndarray) -> bytes:
+    """One to two bits for each shingle, set at the places that the hashes name."""
+    bits = 1 << max(6, len(hashes).bit_length())
     found = np.zeros(bits, bool)
     found[(hashes & np.uint64(bits - 1)).astype(np.int64)] = True
-    return np.packbits(found)
+    return np.packbits(found).tobytes()
+
+
+def least_overlap(m: int, n: int, share: tuple[int, int]) -> int:
+    """Common shingles that sets of m and n need, so that ``common / (m + n - common) >= share``."""
+    return -(-share[0] * (m + n) // sum(share))
+
+
+def may_be_similar(a: bytes, b: bytes, m: int, n: int, share: tuple[int, int]) -> bool:
+    """Whether the bitmaps of two sets with m and n shingles leave room for the needed overlap."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(z.reshape(-1, size), axis=0) for z in (x, y))
+    common = min(m - int(np.bitwise_count(x & ~y).sum()), n - int(np.bitwise_count(y & ~x).sum()))
+    return common >= least_overlap(m, n, share)
 
 
 def similar(a: bytes, b: bytes, share: tuple[int, int]) -> bool:
-    """Whether two sets of shingles reach the similarity ``share`` (numerator, denominator)."""
+    """Whether two sorted sets of shingles reach the similarity ``share`` (numerator, denominator)."""
     x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    # intersection / (|x| + |y| - intersection) >= p / q
-    p, q = share
-    least = -(-p * (len(x) + len(y)) // (p + q))
-    if min(len(x), len(y)) < least:
-        return False
-    bits = 1 << (2 * max(len(x), len(y))).bit_length()
-    only_x = bitmap(x, bits) & ~bitmap(y, bits)
-    if len(x) - int(np.bitwise_count(only_x).sum()) < least:
-        return False
     place = np.minimum(np.searchsorted(y, x), len(y) - 1)
-    return int((y[place] == x).sum()) >= least
+    return int((y[place] == x).sum()) >= least_overlap(len(x), len(y), share)
 
 
 def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
@@ -131,8 +139,8 @@ def near_duplicate_groups(
                     last = common[place] == s
                     order = np.concatenate([s[~last], s[last]])
                 total = int(mixed(s).sum(dtype=np.uint64).view(np.int64)) if m else 0
-                rows.append((m, total, int(np.bitwise_xor.reduce(s).view(np.int64)) if m else 0, order[:first].view(np.int64)))
-            out = pd.DataFrame(rows, columns=["m", "sum", "xor", "first"])
+                rows.append((m, total, int(np.bitwise_xor.reduce(s).view(np.int64)) if m else 0, order[:first].view(np.int64), bitmap(s)))
+            out = pd.DataFrame(rows, columns=["m", "sum", "xor", "first", "bits"])
             out.insert(0, "id", part["id"].to_numpy())
             yield out
 
@@ -142,29 +150,38 @@ def near_duplicate_groups(
         T.StructField("sum", T.LongType()),
         T.StructField("xor", T.LongType()),
         T.StructField("first", T.ArrayType(T.LongType())),
+        T.StructField("bits", T.BinaryType()),
     ])
-    texts.mapInPandas(summaries, schema).write.parquet(f"{base}/sets")
-    sets = spark.read.parquet(f"{base}/sets")
-    same = ["m", "sum", "xor"]
-    classes = sets.where("m > 0").groupBy(*same).agg(F.min("id").alias("class"))
-    classes.write.parquet(f"{base}/classes")
-    classes = spark.read.parquet(f"{base}/classes")
-    single = sets.join(classes.select(F.col("class").alias("id")), "id", "left_semi")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{base}/{name}")
+        return spark.read.parquet(f"{base}/{name}")
+
+    def small(rows: DataFrame) -> DataFrame:
+        """Stored rows of a few numbers, to be joined without a shuffle if they are few enough."""
+        return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
 
     binary = F.pandas_udf(lambda t: pd.Series([shingles(x, n).tobytes() for x in t]), "binary")
     compare = F.pandas_udf(lambda a, b: pd.Series([similar(x, y, share) for x, y in zip(a, b)], dtype=bool), "boolean")
+    compare_bits = F.pandas_udf(
+        lambda *both: pd.Series([may_be_similar(*x, share) for x in zip(*both)], dtype=bool), "boolean"
+    )
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs ``(u, v)`` whose sets are similar."""
-        pairs.write.parquet(f"{base}/{name}-pairs")
-        pairs = spark.read.parquet(f"{base}/{name}-pairs")
-        ids = pairs.select(F.col("u").alias("id")).unionByName(pairs.select(F.col("v").alias("id"))).distinct()
-        needed = texts.join(ids, "id", "left_semi").select("id", binary("text").alias("s"))
-        needed.write.parquet(f"{base}/{name}-sets")
-        needed = spark.read.parquet(f"{base}/{name}-sets")
-        both = pairs.join(needed.toDF("u", "a"), "u").join(needed.toDF("v", "b"), "v")
-        both.where(compare("a", "b")).select("u", "v").write.parquet(f"{base}/{name}-links")
-        return spark.read.parquet(f"{base}/{name}-links")
+        bits = single.select("id", "m", "bits")
+        both = pairs.join(bits.toDF("u", "m1", "bits1"), "u").join(bits.toDF("v", "m2", "bits2"), "v")
+        left = stored(both.where(compare_bits("bits1", "bits2", "m1", "m2")).select("u", "v"), f"{name}-pairs")
+        ids = left.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+        needed = texts.join(small(stored(ids, f"{name}-ids")), "id", "left_semi").select("id", binary("text").alias("s"))
+        needed = stored(needed, f"{name}-sets")
+        exact = left.join(needed.toDF("u", "a"), "u").join(needed.toDF("v", "b"), "v").where(compare("a", "b"))
+        return stored(exact.select("u", "v"), f"{name}-links")
+
+    sets = stored(texts.mapInPandas(summaries, schema), "sets")
+    same = ["m", "sum", "xor"]
+    classes = stored(sets.where("m > 0").groupBy(*same).agg(F.min("id").alias("class")), "classes")
+    single = sets.join(small(classes.select(F.col("class").alias("id"))), "id", "left_semi")
 
     band = F.floor(F.log(F.col("m").cast("double")) / float(np.log(BAND)))
     members = single.select("id", band.alias("band"), F.explode(F.slice("first", 1, TILES)).alias("h"))
@@ -172,19 +189,17 @@ def near_duplicate_groups(
     tiles = members.join(leaders, ["band", "h"]).where("id > v").select(F.col("id").alias("u"), "v").distinct()
     links = linked(tiles, "tile")
 
-    near = components(links).withColumnsRenamed({"node": "id", "root": "group"})
-    grouped = single.join(near, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    entries = grouped.select("id", "m", "group", F.explode("first").alias("h"))
+    near = components(links).toDF("id", "group")
+    grouped = single.join(near, "id", "left").select("id", "m", F.coalesce("group", "id").alias("group"), "first")
+    entries = grouped.withColumn("h", F.explode("first")).drop("first")
     shared = entries.groupBy("h").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = entries.join(shared.select("h"), "h")
-    rest.write.parquet(f"{base}/rest")
-    rest = spark.read.parquet(f"{base}/rest")
+    rest = stored(entries.join(small(stored(shared.select("h"), "shared")), "h"), "rest")
     left, right = (rest.select("h", *[F.col(c).alias(f"{c}{k}") for c in ("id", "m", "group")]) for k in (1, 2))
     fits = (F.col("group1") < F.col("group2")) & (F.least("m1", "m2") * q >= F.greatest("m1", "m2") * p)
     pairs = left.join(right, "h").where(fits).select(F.col("id1").alias("u"), F.col("id2").alias("v")).distinct()
     links = links.unionByName(linked(pairs, "rest"))
 
-    roots = components(links).withColumnsRenamed({"node": "class", "root": "component_id"})
+    roots = components(links).toDF("class", "component_id")
     named = classes.join(roots, "class", "left").select(*same, F.coalesce("component_id", "class").alias("component_id"))
     return sets.join(named, same, "left").select(
         F.col("id").alias(id_col), F.col("m").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
