@@ -8,12 +8,13 @@ leave less to do:
 2. A tile holds the sets of one size band that share one of their first few
    shingles.  Every set is compared with the first set of its tile.
 3. Two similar sets share a shingle among the first few of either, in any fixed
-   order of all shingles; common shingles come last in that order.  So only sets
-   that share such a shingle, have compatible sizes and are not yet connected
-   are compared.
+   order of all shingles.  Common shingles come last in that order, the most
+   common at the end; which ones count as common changes the work, not the result.
+   Only sets that share such a shingle, have compatible sizes and are not yet
+   connected are compared.
 4. A comparison first takes hashed bitmaps.  A bit that only one set has stands
    for a shingle that the other lacks, so counting bits bounds the overlap from
-   above.  Pairs that pass have their sorted shingles intersected.
+   above.  Pairs that pass have their sorted arrays of shingles intersected.
 """
 
 from __future__ import annotations
@@ -24,12 +25,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from shopstream.llm.samples import bounded_sample
 from shopstream.operators.rings import components
 from shopstream.session import run_dir
 
-#: Documents that are read to find common shingles, and the share of them that makes a shingle common.
-SAMPLE, COMMON = 4_000, 0.002
+#: One document in so many is read to find common shingles; one seen so often there is common.
+SAMPLED, COMMON = 8, 4
 #: First shingles of a set that name its tiles.
 TILES = 3
 #: Sizes of one band differ by up to this factor.
@@ -87,24 +87,18 @@ def may_be_similar(a: bytes, b: bytes, m: int, n: int, share: tuple[int, int]) -
     return common >= least_overlap(m, n, share)
 
 
-def similar(a: bytes, b: bytes, share: tuple[int, int]) -> bool:
-    """Whether two sorted sets of shingles reach the similarity ``share`` (numerator, denominator)."""
-    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-    place = np.minimum(np.searchsorted(y, x), len(y) - 1)
-    return int((y[place] == x).sum()) >= least_overlap(len(x), len(y), share)
-
-
 def common_shingles(texts: DataFrame, n: int) -> np.ndarray:
-    """Shingles that are common in a bounded sample; there are at most as many as words in 1 / COMMON texts."""
+    """Shingles that many documents of a sample hold, the most common last; at most ``MOST_BROADCAST``."""
 
     def hashes(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            yield pd.DataFrame({"h": np.concatenate([shingles(t, n) for t in part["text"]] or [[]]).astype(np.int64)})
+            for text in part["text"]:
+                yield pd.DataFrame({"h": shingles(text, n).view(np.int64)})
 
-    sample = bounded_sample(texts, SAMPLE, "id")
-    least = max(3, int(COMMON * SAMPLE))
-    counts = sample.select("text").mapInPandas(hashes, "h long").groupBy("h").count().where(F.col("count") >= least)
-    return np.sort(np.array([r.h for r in counts.collect()], dtype=np.int64).view(np.uint64))
+    sample = texts.where(F.pmod(F.xxhash64("id"), F.lit(SAMPLED)) == 0).select("text")
+    counts = sample.mapInPandas(hashes, "h long").groupBy("h").count().where(F.col("count") >= COMMON)
+    found = counts.orderBy(F.desc("count"), "h").limit(MOST_BROADCAST).select("h").toPandas()["h"]
+    return found.to_numpy(np.int64)[::-1].view(np.uint64)
 
 
 def near_duplicate_groups(
@@ -122,7 +116,9 @@ def near_duplicate_groups(
     base = run_dir(spark, "near-duplicates")
     key = docs.schema[id_col].dataType
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    common = common_shingles(texts, n)
+    ranked = common_shingles(texts, n)
+    rank = np.argsort(ranked)
+    common = ranked[rank]
     p, q = share
 
     def summaries(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,7 +133,7 @@ def near_duplicate_groups(
                 if len(common) and m:
                     place = np.minimum(np.searchsorted(common, s), len(common) - 1)
                     last = common[place] == s
-                    order = np.concatenate([s[~last], s[last]])
+                    order = np.concatenate([s[~last], ranked[np.sort(rank[place[last]])]])
                 total = int(mixed(s).sum(dtype=np.uint64).view(np.int64)) if m else 0
                 rows.append((m, total, int(np.bitwise_xor.reduce(s).view(np.int64)) if m else 0, order[:first].view(np.int64), bitmap(s)))
             out = pd.DataFrame(rows, columns=["m", "sum", "xor", "first", "bits"])
@@ -161,8 +157,9 @@ def near_duplicate_groups(
         """Stored rows of a few numbers, to be joined without a shuffle if they are few enough."""
         return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
 
-    binary = F.pandas_udf(lambda t: pd.Series([shingles(x, n).tobytes() for x in t]), "binary")
-    compare = F.pandas_udf(lambda a, b: pd.Series([similar(x, y, share) for x, y in zip(a, b)], dtype=bool), "boolean")
+    sorted_set = F.pandas_udf(lambda t: pd.Series([shingles(x, n).view(np.int64) for x in t]), "array<bigint>")
+    overlap = F.size(F.array_intersect("a", "b"))
+    similar = overlap * q >= (F.size("a") + F.size("b") - overlap) * p
     compare_bits = F.pandas_udf(
         lambda *both: pd.Series([may_be_similar(*x, share) for x in zip(*both)], dtype=bool), "boolean"
     )
@@ -173,9 +170,9 @@ def near_duplicate_groups(
         both = pairs.join(bits.toDF("u", "m1", "bits1"), "u").join(bits.toDF("v", "m2", "bits2"), "v")
         left = stored(both.where(compare_bits("bits1", "bits2", "m1", "m2")).select("u", "v"), f"{name}-pairs")
         ids = left.select(F.explode(F.array("u", "v")).alias("id")).distinct()
-        needed = texts.join(small(stored(ids, f"{name}-ids")), "id", "left_semi").select("id", binary("text").alias("s"))
+        needed = texts.join(small(stored(ids, f"{name}-ids")), "id", "left_semi").select("id", sorted_set("text").alias("s"))
         needed = stored(needed, f"{name}-sets")
-        exact = left.join(needed.toDF("u", "a"), "u").join(needed.toDF("v", "b"), "v").where(compare("a", "b"))
+        exact = left.join(needed.toDF("u", "a"), "u").join(needed.toDF("v", "b"), "v").where(similar)
         return stored(exact.select("u", "v"), f"{name}-links")
 
     sets = stored(texts.mapInPandas(summaries, schema), "sets")
