@@ -5,13 +5,14 @@ n-grams reaches a threshold.  The join finds every link, in steps that each
 leave less to do:
 
 1. Documents with equal sets become one class, so exact copies cost nothing more.
-2. A tile holds the sets of one size band that share one of their first few
-   shingles.  Every set is compared with the first set of its tile.
+2. A tile holds the sets of one size band that share one of their least-hashed
+   shingles.  Every set is compared with the one that has the fewest rare
+   shingles: among edited copies that is the text they all stem from.
 3. Two similar sets share a shingle among the first few of either, in any fixed
    order of all shingles.  Common shingles come last in that order, the most
    common at the end; which ones count as common changes the work, not the result.
-   Only sets that share such a shingle, have compatible sizes and are not yet
-   connected are compared.
+   Only sets that share such a shingle and are not yet connected are compared,
+   and only if enough shingles follow the shared one in both.
 4. A comparison first takes hashed bitmaps.  A bit that only one set has stands
    for a shingle that the other lacks, so counting bits bounds the overlap from
    above.  Pairs that pass have their sorted arrays of shingles intersected.
@@ -30,7 +31,7 @@ from shopstream.session import run_dir
 
 #: One document in so many is read to find common shingles; one seen so often there is common.
 SAMPLED, COMMON = 8, 4
-#: First shingles of a set that name its tiles.
+#: Least-hashed shingles of a set that name its tiles.
 TILES = 3
 #: Sizes of one band differ by up to this factor.
 BAND = 1.25
@@ -129,14 +130,15 @@ def near_duplicate_groups(
                 s = shingles(text, n)
                 m = len(s)
                 first = m - -(-p * m // q) + 1 if m else 0
-                order = s
+                order, rare = s, m
                 if len(common) and m:
                     place = np.minimum(np.searchsorted(common, s), len(common) - 1)
                     last = common[place] == s
+                    rare = m - int(last.sum())
                     order = np.concatenate([s[~last], ranked[np.sort(rank[place[last]])]])
                 total = int(mixed(s).sum(dtype=np.uint64).view(np.int64)) if m else 0
-                rows.append((m, total, int(np.bitwise_xor.reduce(s).view(np.int64)) if m else 0, order[:first].view(np.int64), bitmap(s)))
-            out = pd.DataFrame(rows, columns=["m", "sum", "xor", "first", "bits"])
+                rows.append((m, total, int(np.bitwise_xor.reduce(s).view(np.int64)) if m else 0, order[:first].view(np.int64), bitmap(s), s[:TILES].view(np.int64), rare))
+            out = pd.DataFrame(rows, columns=["m", "sum", "xor", "first", "bits", "tiles", "rare"])
             out.insert(0, "id", part["id"].to_numpy())
             yield out
 
@@ -147,6 +149,8 @@ def near_duplicate_groups(
         T.StructField("xor", T.LongType()),
         T.StructField("first", T.ArrayType(T.LongType())),
         T.StructField("bits", T.BinaryType()),
+        T.StructField("tiles", T.ArrayType(T.LongType())),
+        T.StructField("rare", T.LongType()),
     ])
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
@@ -181,18 +185,22 @@ def near_duplicate_groups(
     single = sets.join(small(classes.select(F.col("class").alias("id"))), "id", "left_semi")
 
     band = F.floor(F.log(F.col("m").cast("double")) / float(np.log(BAND)))
-    members = single.select("id", band.alias("band"), F.explode(F.slice("first", 1, TILES)).alias("h"))
-    leaders = members.groupBy("band", "h").agg(F.min("id").alias("v"), F.count("*").alias("n")).where("n > 1")
-    tiles = members.join(leaders, ["band", "h"]).where("id > v").select(F.col("id").alias("u"), "v").distinct()
+    members = single.select("id", "rare", band.alias("band"), F.explode("tiles").alias("h"))
+    leaders = members.groupBy("band", "h").agg(F.min(F.struct("rare", "id")).alias("least"), F.count("*").alias("n"))
+    leaders = leaders.where("n > 1").select("band", "h", F.col("least.id").alias("v"))
+    tiles = members.join(leaders, ["band", "h"]).where("id != v").select(F.col("id").alias("u"), "v").distinct()
     links = linked(tiles, "tile")
 
     near = components(links).toDF("id", "group")
     grouped = single.join(near, "id", "left").select("id", "m", F.coalesce("group", "id").alias("group"), "first")
-    entries = grouped.withColumn("h", F.explode("first")).drop("first")
+    # ``after``: shingles from this one on; those before the first shared shingle of two sets are not shared.
+    entries = grouped.select("id", "m", "group", F.posexplode("first").alias("place", "h")).select(
+        "id", "m", "group", "h", (F.col("m") - F.col("place")).alias("after")
+    )
     shared = entries.groupBy("h").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     rest = stored(entries.join(small(stored(shared.select("h"), "shared")), "h"), "rest")
-    left, right = (rest.select("h", *[F.col(c).alias(f"{c}{k}") for c in ("id", "m", "group")]) for k in (1, 2))
-    fits = (F.col("group1") < F.col("group2")) & (F.least("m1", "m2") * q >= F.greatest("m1", "m2") * p)
+    left, right = (rest.select("h", *[F.col(c).alias(f"{c}{k}") for c in ("id", "m", "group", "after")]) for k in (1, 2))
+    fits = (F.col("group1") < F.col("group2")) & (F.least("after1", "after2") * (p + q) >= (F.col("m1") + F.col("m2")) * p)
     pairs = left.join(right, "h").where(fits).select(F.col("id1").alias("u"), F.col("id2").alias("v")).distinct()
     links = links.unionByName(linked(pairs, "rest"))
 
