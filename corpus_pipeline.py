@@ -29,8 +29,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Takes lines that stand on many sites out of the texts; every document stays."""
-    cleaned = remove_widespread_lines(docs)
+    """Takes lines that stand on many sites out of all texts but the first with the line.
+
+    Documents of which nothing is left go: other documents have all their lines.
+    """
+    cleaned = remove_widespread_lines(docs, keep_first=True).where(r"removed_lines = 0 or text rlike '\\S'")
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -74,8 +74,8 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every document without the lines that stand on more than ten sites."""
-    return remove_widespread_lines(documents(spark, base_dir)).select("doc_id", "removed_lines", "text")
+    """Every document without the lines that stand on more than ten sites; the first document with a line keeps it."""
+    return remove_widespread_lines(documents(spark, base_dir), keep_first=True).select("doc_id", "removed_lines", "text")
 
 
 def token_counts(spark: SparkSession, base_dir: str) -> DataFrame:

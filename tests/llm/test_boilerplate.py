@@ -1,5 +1,6 @@
 """Lines on many sites: exact counts around the threshold, nulls and repeated rows."""
 
+import corpus_pipeline
 from shopstream.llm.boilerplate import remove_widespread_lines
 
 SCHEMA = "doc_id long, text string, source string, id int"
@@ -19,5 +20,17 @@ def test_lines_on_more_sites_than_allowed_go(spark):
     assert out.where("text is null").count() == 1
 
 
+def test_copied_documents_keep_their_text_once(spark):
+    """Copies and edited copies on many sites: the first keeps the text, the others what only they have."""
+    page = "the mill stands by the river\nits wheel turns all day\n\nnobody lives there"
+    rows = [(i, page, f"s{i}", 1) for i in range(3, 10)]
+    rows += [(i, f"{page}\nedited by {i}", f"s{i}", 1) for i in range(10, 16)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.text.strip() for r in remove_widespread_lines(docs, most_sites=4, keep_first=True).collect()}
+    assert found == {3: page} | {i: "" for i in range(4, 10)} | {i: f"edited by {i}" for i in range(10, 16)}
+    left = corpus_pipeline.drop_boilerplate(spark, docs, "")
+    assert {r.doc_id for r in left.collect()} == {3, *range(10, 16)}
+
+
 def test_empty_table(spark):
     assert remove_widespread_lines(spark.createDataFrame([], SCHEMA)).count() == 0
