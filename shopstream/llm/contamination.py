@@ -5,7 +5,8 @@ items.  Every passage of every document is a query.  The largest weight that a
 word has in a block bounds what it adds to the score of any item there, so whole
 blocks are ruled out by one sum (block-max WAND); only the others are scored.
 Items that score above a share of their own full score are kept if the passage
-repeats the wording of both their question and their answer.
+repeats the wording of both their question and their answer, or of the whole
+item where it has no separate answer.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ BLOCK, MOST_ITEMS = 4, 1_000
 LEAST_SCORE, LEAST_OVERLAP = 0.6, 0.8
 #: Share of the words of an item without a separate answer that counts as its question.
 QUESTION = 0.7
+#: Changed words that such an item may have in any case; each is in three word sequences.
+CHANGED = 2
 #: Passages that are scored at once.
 PASSAGES = 512
 
@@ -53,6 +56,8 @@ class ItemIndex:
                 q, a = q[:cut], q[cut:]
             split.append((q, a))
         self.parts = [(sequences(q), sequences(a)) for q, a in split]
+        self.whole = [None if answer is not None else sequences(q + a) for (q, a), (_, answer) in zip(split, items)]
+        self.part_words = [(set(q), set(a)) for q, a in split]
         bags = [Counter(q + a) for q, a in split]
         sizes = np.array([max(1, b.total()) for b in bags])
         spread = Counter(w for b in bags for w in b)
@@ -103,7 +108,16 @@ class ItemIndex:
         return found
 
     def repeats(self, passage: list[str], item: int) -> bool:
-        """Whether the passage has the wording of the item's question and of its answer."""
+        """Whether the passage has the wording of the item's question and of its answer.
+
+        Without a separate answer the whole item counts, and a quarter of the words of each part is enough.
+        """
+        whole = self.whole[item]
+        if whole is not None:
+            missing = len(whole - sequences(passage, len(next(iter(whole)))))
+            allowed = min(max((1 - LEAST_OVERLAP) * len(whole), 3 * CHANGED), len(whole) / 2)
+            held = set(passage)
+            return missing <= allowed and all(len(p & held) >= len(p) // 4 for p in self.part_words[item])
         there = {n: sequences(passage, n) for n in {len(next(iter(p))) for p in self.parts[item] if p}}
         return all(sum(s in there[len(s)] for s in p) >= LEAST_OVERLAP * len(p) for p in self.parts[item] if p)
 
@@ -124,7 +138,8 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row for each document and benchmark item that it repeats: both ids and ``score``.
 
-    Without ``answer_col``, the last words of an item count as its answer.
+    Without ``answer_col``, most of the item's wording must be there, wherever
+    words were changed, and some words of its last part.
     Items without words match nothing, nor do null or empty texts.  Repeated
     rows of documents or items each give their own rows.
     """

@@ -2,7 +2,7 @@
 
 from random import Random
 
-from shopstream.llm.contamination import benchmark_matches
+from shopstream.llm.contamination import ItemIndex, benchmark_matches
 from tests.llm.texts import sentence_maker
 
 
@@ -24,6 +24,20 @@ def test_planted_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
 
 
+def test_items_with_changed_words_are_found():
+    words, r = sentence_maker(21), Random(22)
+    items = tuple((words(n), None) for n in range(15, 60))
+    index = ItemIndex(items)
+    for k, (item, _) in enumerate(items):
+        for places in [[at] for at in range(len(item.split()))] + [r.sample(range(len(item.split())), 2) for _ in range(20)]:
+            text = item.split()
+            for at in places:
+                text[at] = "changed"
+            assert k in index.matches(" ".join([words(40), *text, words(40)]))
+        assert k in index.matches(" ".join([words(40), *item.split()[:-2], words(40)]))
+        assert k not in index.matches(" ".join([words(40), *item.split()[: len(item.split()) // 2], words(40)]))
+
+
 def test_question_without_its_answer_is_no_leak(spark):
     items = spark.createDataFrame([(1, "which invented river runs past the old mill", "the quiet velrenna river")], "item_id int, q string, a string")
     docs = spark.createDataFrame(
