@@ -75,6 +75,10 @@ ATOM = re.compile(r"[^\W_]+|\s+|[\W_]")
 #: What every added span has at its core: a long code, a spelled-out address, or seven digits with separators.
 CORE = re.compile(r"[A-Za-z0-9_-]{16,}|\b(?:at|AT)\b[\])}]? ?\w+ ?[\[({]?\b(?:dot|DOT)\b|[0-9](?:[ ().-]{0,3}[0-9]){6,}")
 CONTEXT = 30
+#: Characters that are decoded at a time, and those at their end that are decoded again with what follows.
+STRETCH, OVERLAP = 200, 60
+#: A code, and as much of a longer one as the model reads.
+CODE, CODE_START = re.compile(r"[A-Za-z0-9_-]+"), 40
 KEYWORD = re.compile(r"(?:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?key|key)\W{0,6}$", re.I)
 CALL = re.compile(r"(?:phone|tel|call|mobile|cell|fax)\W{0,4}$", re.I)
 SPELLED = re.compile(r"[\w.]+ ?[\[({]?at[\])}]? ?\w+(?: ?[\[({]?dot[\])}]? ?\w+)+", re.I)
@@ -235,20 +239,52 @@ def trained_weights(n: int = 700, rounds: int = 30, decay: float = 1e-3) -> np.n
     return weights
 
 
+def between(text: str, base: list[Span]) -> Iterator[tuple[int, int]]:
+    """The stretches of a text outside the base spans."""
+    done = 0
+    for s, _, e in sorted(base):
+        if s > done:
+            yield done, s
+        done = max(done, e)
+    if done < len(text):
+        yield done, len(text)
+
+
+def decode_around(text: str, start: int, end: int, low: int, high: int, weights: np.ndarray) -> Iterator[Span]:
+    """Spans that touch ``start`` to ``end``, decoded with some context from ``low`` to ``high``.
+
+    A long stretch is decoded in windows.  Each gives the spans that begin before
+    its last ``OVERLAP`` characters, and the next one goes on from there.  A long
+    code without a gap is one span or none, and its beginning tells which.
+    """
+    if end - start > STRETCH and CODE.fullmatch(text, start, end):
+        a, more = max(low, start - CONTEXT), end - start - CODE_START
+        short = text[a:start] + re.sub("[_-]", "x", text[start : start + CODE_START]) + text[end : min(high, end + 12)]
+        for s, kind, e in decode(short, weights):
+            if a + s <= start and start + CODE_START <= a + e:
+                yield a + s, kind, a + e + more
+        return
+    at = start
+    while at < end:
+        last = end - at <= STRETCH
+        stop = end if last else at + STRETCH
+        a, fresh = max(low, at - CONTEXT), stop if last else stop - OVERLAP
+        for s, kind, e in decode(text[a : min(high, stop + 12)], weights):
+            if a + s < fresh and at < a + e and (at == start or a + s >= at):
+                yield a + s, kind, a + e
+                low = a + e
+        at = end if last else max(fresh, low)
+
+
 def added_spans(text: str, base: list[Span], weights: np.ndarray) -> list[Span]:
     """Spans that the model finds around long codes and digit groups, outside the base spans."""
-    found, taken, done = [], sorted(base), 0
-    for core in CORE.finditer(text):
-        if core.start() < done or any(s < core.end() and core.start() < e for s, _, e in taken):
-            continue
-        a = max(done, core.start() - CONTEXT)
-        b = min(len(text), core.end() + 12)
-        if core.end() - core.start() > 200:
-            continue
-        for s, kind, e in decode(text[a:b], weights):
-            if all(a + e <= s2 or e2 <= a + s for s2, _, e2 in taken) and a + s < core.end() and core.start() < a + e:
-                found.append((a + s, kind, a + e))
-                done = a + e
+    found, done = [], 0
+    for low, high in between(text, base):
+        for core in CORE.finditer(text, low, high):
+            if core.start() >= done:
+                for span in decode_around(text, *core.span(), max(done, low), high, weights):
+                    found.append(span)
+                    done = span[2]
     return found
 
 

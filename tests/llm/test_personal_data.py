@@ -67,3 +67,17 @@ def test_table_with_nulls_and_repeats(spark):
     found = sorted((r.doc_id or 0, r.n_email, r.base_spans, r.spans) for r in find_personal_data(docs).collect())
     assert found == [(0, 0, "", ""), (1, 1, "email:0:6", "email:0:6"), (1, 1, "email:0:6", "email:0:6"), (2, 0, "", "")]
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_long_stretches_and_rests_beside_base_spans_are_searched():
+    # All numbers and the code are made up for the test.
+    r, weights = Random(5), trained_weights()
+    phones = [f"{r.randint(200, 999)}-555-{r.randint(1000, 9999)}" for _ in range(60)]
+    code = "a1" + "".join(r.choices("ABCDEFGHKLMabcdefghklm0123456789_-", k=340)) + "z"
+    for text, wanted in (
+        ("call " + " ".join(phones[:17]) + " now", phones[:17]),
+        (" ".join(phones), phones),
+        ("10.0.0.1 212-555-0143", ["212-555-0143"]),
+        (f"token: {code} end", [code]),
+    ):
+        assert [text[s:e] for s, _, e in added_spans(text, base_spans(text), weights)] == wanted
