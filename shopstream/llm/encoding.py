@@ -22,20 +22,21 @@ def byte_letters() -> dict[str, int]:
 
 
 def byte_pair_encoding(path: str):
-    """The byte-level BPE of a ``tokenizers`` JSON file, special tokens left out.
+    """The byte-level BPE of a ``tokenizers`` JSON file, with its added tokens.
 
     Ids of such a vocabulary are the ranks of its merges, which is all that the
-    faster encoder needs.
+    faster encoder needs.  ``encode(text, allowed_special="all")`` gives the ids
+    of ``tokenizers``, where an added token written out in a text is one id.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    special = {t["content"] for t in spec["added_tokens"]}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     letters = byte_letters()
     ranks = {
         bytes(letters[c] for c in piece): rank
         for piece, rank in spec["model"]["vocab"].items()
         if piece not in special
     }
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

@@ -119,10 +119,10 @@ def pack_documents(
         yield pa.RecordBatch.from_pylist(rows, arrow)
 
     def pieces(part: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        encode = byte_pair_encoding(tokenizer).encode_ordinary
+        encode = byte_pair_encoding(tokenizer).encode
         for batch in part:
             for doc, text in zip(batch[0], batch[1]):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = array("I", encode(text.as_py() or "", allowed_special="all"))
                 ids.append(end_id)
                 for k, (start, n) in enumerate(cut(len(ids), capacity)):
                     crc = crc32(ids[start : start + n].tobytes())

@@ -14,10 +14,9 @@ ODD = [None, "", " ", "  a  b ", "a \n b\n  c", "it's  'll x'", "<|endoftext|> x
 
 def test_ids_equal_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     encoding = byte_pair_encoding(default_tokenizer())
-    for text in ODD[1:]:
-        assert encoding.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
+    for text in [*ODD[1:], "a  <|endoftext|><|endoftext|>b <|endoftext"]:
+        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_only_the_first_piece_is_short():
@@ -36,14 +35,14 @@ def test_pieces_restore_every_document(spark):
     rows = [(i, t, "clash") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset string").repartition(9)
     out = pack_documents(docs, default_tokenizer(), capacity=256).collect()
-    encode = byte_pair_encoding(default_tokenizer()).encode_ordinary
+    tokenizer = Tokenizer.from_file(default_tokenizer())
     by_doc, by_sequence = {}, {}
     for r in out:
         by_doc.setdefault(r.doc_id, []).append(r)
         by_sequence.setdefault(r.sequence_id, []).append(r)
     assert set(by_doc) == set(range(len(texts)))
     for i, text in enumerate(texts):
-        ids = np.array([*encode(text or ""), 0], dtype="<u4")
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], dtype="<u4")
         pieces = sorted(by_doc[i], key=lambda r: r.piece)
         assert [r.start for r in pieces] == list(np.cumsum([0] + [r.length for r in pieces])[:-1])
         assert sum(r.length for r in pieces) == len(ids)
