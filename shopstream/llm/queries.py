@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.boilerplate import remove_widespread_lines
+from shopstream.llm.byte_pairs import decoded, encode_texts
 from shopstream.llm.contamination import benchmark_matches
+from shopstream.llm.digests import joined_sha256
 from shopstream.llm.encoding import default_tokenizer
 from shopstream.llm.near_duplicates import near_duplicate_groups
 from shopstream.llm.packing import pack_documents
@@ -16,6 +18,7 @@ from shopstream.llm.repeated_text import remove_repeated_text
 from shopstream.llm.samples import bounded_sample
 from shopstream.llm.token_counts import token_count
 from shopstream.llm.toxicity import train_toxicity
+from shopstream.llm.whitening import fit_whitening
 
 #: Labelled and unlabelled documents that a classifier is fitted on, at most.
 MOST_LABELLED = 8_000
@@ -106,3 +109,50 @@ def rule_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What removing all repeated 200-byte strings leaves of every document."""
     return remove_repeated_text(documents(spark, base_dir)).drop("kept")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding without gaps, with figures of the fit.
+
+    Entries are counted in steps of 1/64, above zero, so that sums and deviations are exact.
+    """
+    vectors = spark.read.parquet(f"{base_dir}/embeddings.parquet").select("vec_id", "embedding")
+    finite = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < float("inf")))
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    vectors = vectors.where(finite).select("vec_id", steps.alias("x"))
+    model, fitted = fit_whitening(vectors, "x")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    parts = F.zip_with("x", sums, lambda x, s: (model.n * x - s) * (model.n * x - s))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    return (
+        vectors.withColumn("deviation", F.aggregate(parts, F.lit(0).cast("long"), lambda a, b: a + b))
+        .select("vec_id", "deviation", F.posexplode(model.project(F.col("x"))).alias("k", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("k") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("k")).alias("explained"),
+            F.lit(model.identity_error(fitted, "x")).alias("identity_error"),
+        )
+    )
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token count of every document, and checksums of its ids and of the bytes they decode to."""
+    ranks = default_tokenizer("byte_bpe_multi_50k.tiktoken")
+    pieces = encode_texts(documents(spark, base_dir), ranks).select(
+        "doc_id",
+        "text_row",
+        "piece",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids_sha256"),
+        decoded(F.col("ids"), ranks).alias("decoded_sha256"),
+    )
+    digest = [F.sha2(F.col(c).cast("binary"), 256).alias(c) for c in ("ids_sha256", "decoded_sha256")]
+    whole = pieces.where("text_row is null").select("doc_id", "n_tokens", *digest)
+    parts = pieces.where("text_row is not null")
+    counts = parts.groupBy("text_row").agg(F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"))
+    digests = joined_sha256(parts, "text_row", "piece", {"ids_sha256": ",", "decoded_sha256": ""})
+    return whole.unionByName(counts.join(digests, "text_row").drop("text_row"))
