@@ -30,13 +30,15 @@ def widespread_lines(lines: DataFrame, most_sites: int) -> DataFrame:
 
     ``first`` is the smallest id that has the line.
     """
+    path = run_dir(lines.sparkSession, "widespread-lines")
+    lines.write.parquet(f"{path}/lines")
+    lines = lines.sparkSession.read.parquet(f"{path}/lines")
     estimates = lines.groupBy("h").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(REGISTERS))).alias("sites"), F.min("id").alias("first")
     )
     low, high = most_sites * (1 - NEAR), most_sites * (1 + NEAR) + 1
-    path = run_dir(lines.sparkSession, "widespread-lines")
-    lines.join(estimates.where(F.col("sites") > low).checkpoint(), "h").write.parquet(path)
-    held = lines.sparkSession.read.parquet(path)
+    lines.join(estimates.where(F.col("sites") > low).checkpoint(), "h").write.parquet(f"{path}/held")
+    held = lines.sparkSession.read.parquet(f"{path}/held")
     near = held.where(F.col("sites") <= high).select("h", "site").distinct()
     exact = near.groupBy("h").agg(F.count("site").alias("exact")).where(F.col("exact") > most_sites)
     return held.where(F.col("sites") > high).unionByName(held.join(exact.select("h"), "h", "left_semi"))
@@ -69,7 +71,8 @@ def remove_widespread_lines(
     if keep_first:
         hits = hits.where(~F.col("id").eqNullSafe(F.col("first")))
     hits = hits.groupBy("id").agg(F.collect_set("h").alias("_hits"))
-    both = docs.join(hits, docs[id_col].eqNullSafe(hits["id"]), "left").drop(hits["id"])
+    # the hits grow with the documents: a merge join at every size, so that its disk use does too
+    both = docs.join(hits.hint("merge"), docs[id_col].eqNullSafe(hits["id"]), "left").drop(hits["id"])
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_hits", line_hash(x)), F.lit(False)))
     changed = F.col("_hits").isNotNull() & F.col(text_col).isNotNull()
     removed = F.when(changed, F.size(lines) - F.size(kept)).otherwise(0)
