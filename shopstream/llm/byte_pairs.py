@@ -25,6 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK, OVERLAP = 50_000, 500
 #: A word end this close to the end of a chunk may depend on what follows.
 AHEAD = 4
+#: Texts that are encoded before their ids leave the worker.
+ROWS = 500
 
 
 @lru_cache(None)
@@ -47,6 +49,15 @@ def encode(text: str, ranks_path: str, longest: int = CHUNK + OVERLAP) -> np.nda
     return np.concatenate(ids)
 
 
+def decode(ids: np.ndarray, ranks_path: str) -> bytes:
+    """The bytes that token ids stand for, one after the other."""
+    return encodings(ranks_path)[0].decode_bytes(ids.tolist())
+
+
+def slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def word_ends(chunk: str, start: int, size: int, overlap: int) -> tuple[np.ndarray, np.ndarray]:
     """Ends of words in the parts of a chunk that the chunk before it and the one after it hold too."""
     ends = np.array([m.end() for m in regex.finditer(SPLIT, chunk)], dtype=np.int64)
@@ -54,14 +65,21 @@ def word_ends(chunk: str, start: int, size: int, overlap: int) -> tuple[np.ndarr
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text", size: int = CHUNK, overlap: int = OVERLAP
-) -> DataFrame:
-    """Token ids of every text: id column, ``text_row``, ``piece`` and ``ids``.
-
-    Texts of up to ``size`` characters are one piece, with a null ``text_row``.  Longer texts have one or
-    more pieces, numbered from 0; ``text_row`` tells texts apart, so null and repeated ids are fine.  The
-    ids of a text are those of its pieces one after the other.  A null text counts as empty and has no
-    ids.  Other columns are ignored.  Every worker must be able to open ``ranks_path``.
+    docs: DataFrame,
+    ranks_path: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    size: int = CHUNK,
+    overlap: int = OVERLAP,
+    with_bytes: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Token ids of all texts: those of up to ``size`` characters in the first table, longer ones in the second.
+
+    Both hold the id column, ``text_row``, ``piece`` and ``ids``.  A short text is one row, with a null
+    ``text_row``.  A longer text has one or more pieces, numbered from 0, whose ids follow each other;
+    ``text_row`` tells texts apart, so null and repeated ids are fine.  A null text counts as empty and has
+    no ids.  With ``with_bytes``, ``bytes`` holds what the ids decode to, to check the round trip where they
+    are made.  Other columns are ignored.  Every worker must be able to open ``ranks_path``.
     """
     texts = docs.select(F.col(id_col), F.coalesce(text_col, F.lit("")).alias("text"))
     id_type = texts.schema[id_col].dataType.simpleString()
@@ -88,13 +106,16 @@ def encode_texts(
                     yield pd.DataFrame({id_col: [doc], "text_row": [row], "piece": [piece], "text": [text[start:end]]})
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, ROWS)):
             ids = [encode(text, ranks_path, size + overlap) for text in batch["text"].to_pylist()]
             offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32))
-            column = pa.ListArray.from_arrays(pa.array(offsets), values)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], column], names=[id_col, "text_row", "piece", "ids"])
+            columns = [*batch.columns[:3], pa.ListArray.from_arrays(pa.array(offsets), values)]
+            if with_bytes:
+                columns.append(pa.array([decode(row, ranks_path) for row in ids], pa.binary()))
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
+    names = [id_col, "text_row", "piece", "ids", "bytes"][: 4 + with_bytes]
     split = long.select("text_row", "text").mapInPandas(chunks, "text_row long, start long, chunk string")
     split = split.repartition("text_row", "start")
     both = F.pandas_udf(ends, "head array<long>, tail array<long>")("chunk", "start")
@@ -106,14 +127,14 @@ def encode_texts(
     cut = long.join(cuts, "text_row").select(id_col, "text_row", "text", "cuts")
     schema = f"`{id_col}` {id_type}, text_row long, piece int"
     parts = cut.mapInPandas(pieces, f"{schema}, text string").repartition("text_row", "piece")
-    return short.unionByName(parts).mapInArrow(encoded, f"{schema}, ids array<int>")
+    result = f"{schema}, ids array<int>" + ", bytes binary" * with_bytes
+    return short.mapInArrow(encoded, result), parts.mapInArrow(encoded, result)
 
 
 def decoded(ids: Column, ranks_path: str) -> Column:
-    """The bytes that token ids stand for, one after the other."""
+    """``decode`` as a column expression; null for null."""
 
     def run(rows: pd.Series) -> pd.Series:
-        by_word, _ = encodings(ranks_path)
-        return pd.Series([by_word.decode_bytes(row.tolist()) for row in rows], dtype=object)
+        return pd.Series([None if ids is None else decode(ids, ranks_path) for ids in rows], dtype=object)
 
     return F.pandas_udf(run, "binary")(ids)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shopstream.llm.boilerplate import remove_widespread_lines
-from shopstream.llm.byte_pairs import decoded, encode_texts
+from shopstream.llm.byte_pairs import encode_texts
 from shopstream.llm.contamination import benchmark_matches
 from shopstream.llm.digests import joined_sha256
 from shopstream.llm.encoding import default_tokenizer
@@ -142,17 +142,19 @@ def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Token count of every document, and checksums of its ids and of the bytes they decode to."""
     ranks = default_tokenizer("byte_bpe_multi_50k.tiktoken")
-    pieces = encode_texts(documents(spark, base_dir), ranks).select(
-        "doc_id",
-        "text_row",
-        "piece",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids_sha256"),
-        decoded(F.col("ids"), ranks).alias("decoded_sha256"),
+    short, long = (
+        ids.select(
+            "doc_id",
+            "text_row",
+            "piece",
+            F.size("ids").cast("long").alias("n_tokens"),
+            F.array_join(F.col("ids").cast("array<string>"), ",").alias("ids_sha256"),
+            F.col("bytes").alias("decoded_sha256"),
+        )
+        for ids in encode_texts(documents(spark, base_dir), ranks, with_bytes=True)
     )
     digest = [F.sha2(F.col(c).cast("binary"), 256).alias(c) for c in ("ids_sha256", "decoded_sha256")]
-    whole = pieces.where("text_row is null").select("doc_id", "n_tokens", *digest)
-    parts = pieces.where("text_row is not null")
-    counts = parts.groupBy("text_row").agg(F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"))
-    digests = joined_sha256(parts, "text_row", "piece", {"ids_sha256": ",", "decoded_sha256": ""})
-    return whole.unionByName(counts.join(digests, "text_row").drop("text_row"))
+    long = long.checkpoint()
+    counts = long.groupBy("text_row").agg(F.first("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"))
+    digests = joined_sha256(long, "text_row", "piece", {"ids_sha256": ",", "decoded_sha256": ""})
+    return short.select("doc_id", "n_tokens", *digest).unionByName(counts.join(digests, "text_row").drop("text_row"))

@@ -23,9 +23,11 @@ def texts():
 def test_chunks_give_the_ids_of_the_whole_text(spark, size, overlap):
     rows = [(i if i % 3 else None, i, t, "clash") for i, t in enumerate(texts())]
     docs = spark.createDataFrame(rows, "doc_id long, k long, text string, piece string")
-    ids = encode_texts(docs, RANKS, id_col="k", size=size, overlap=overlap)
+    short, long = encode_texts(docs, RANKS, id_col="k", size=size, overlap=overlap, with_bytes=True)
+    ids = short.unionByName(long)
     found = {}
-    for r in sorted(ids.select("k", "piece", "ids", decoded(F.col("ids"), RANKS).alias("b")).collect(), key=lambda r: r.piece):
+    for r in sorted(ids.withColumn("b", decoded(F.col("ids"), RANKS)).collect(), key=lambda r: r.piece):
+        assert r.b == r.bytes
         before = found.get(r.k, ([], b""))
         found[r.k] = before[0] + r.ids, before[1] + bytes(r.b)
     whole = encodings(RANKS)[0]
@@ -35,7 +37,9 @@ def test_chunks_give_the_ids_of_the_whole_text(spark, size, overlap):
 def test_repeated_and_null_ids_keep_texts_apart(spark):
     long = "some words here " * 40
     docs = spark.createDataFrame([(1, long), (1, long), (None, long)], "doc_id long, text string")
-    rows = encode_texts(docs, RANKS, size=100, overlap=30).collect()
+    short, long_texts = encode_texts(docs, RANKS, size=100, overlap=30)
+    rows = long_texts.collect()
+    assert short.count() == 0
     assert len({r.text_row for r in rows}) == 3
     assert sum(len(r.ids) for r in rows) == 3 * len(encodings(RANKS)[0].encode_ordinary(long))
 
@@ -47,4 +51,5 @@ def test_very_long_runs():
 
 
 def test_empty_table(spark):
-    assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), RANKS).collect() == []
+    for ids in encode_texts(spark.createDataFrame([], "doc_id long, text string"), RANKS):
+        assert ids.collect() == []
