@@ -55,7 +55,8 @@ def base_spans(text: str) -> list[Span]:
     found = [(s, 0, e) for s, e in emails(text)] if "@" in text else []
     if DIGIT.search(text):
         for m in IP.finditer(text):
-            if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split(".")):
+            parts = [p.lstrip("0") for p in m[0].split(".")]
+            if all(len(p) < 4 and int(p or 0) <= 255 for p in parts):
                 found.append((m.start(), 1, m.end()))
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")

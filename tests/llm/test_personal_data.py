@@ -39,6 +39,11 @@ def test_base_spans_equal_plain_patterns():
         assert base_spans(text) == plain_spans(text), text
 
 
+def test_address_with_thousands_of_leading_zeros():
+    text = "0" * 5_000 + ".1.1.1"
+    assert (0, 1, len(text)) in base_spans(text)
+
+
 def test_long_runs_take_linear_time():
     assert base_spans("a" * 300_000 + " x@y") == []
     assert base_spans("1" * 300_000) == []
