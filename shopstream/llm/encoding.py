@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Callable
 
 #: How byte-level BPE splits a text into words; possessive, so that long words cost no retries.
 SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+$|\s+(?!\S)|\s"""
 
+#: The faster encoder cannot take back white space of about a million characters.
+LONG_SPACE = re.compile(r"\s{100000}")
+
 
 def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
     """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
@@ -40,3 +45,17 @@ def byte_pair_encoding(path: str):
         if piece not in special
     }
     return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+def text_encoder(path: str) -> Callable[[str], list[int]]:
+    """Token ids of a text of any length, as ``tokenizers`` gives them for the vocabulary file."""
+    from tokenizers import Tokenizer
+
+    fast = byte_pair_encoding(path)
+
+    def ids(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+        return fast.encode(text, allowed_special="all")
+
+    return ids

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shopstream.llm.encoding import byte_pair_encoding
+from shopstream.llm.encoding import text_encoder
 from shopstream.session import run_dir
 
 #: A bin with fewer free places than this share of its capacity is done.
@@ -119,10 +119,10 @@ def pack_documents(
         yield pa.RecordBatch.from_pylist(rows, arrow)
 
     def pieces(part: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-        encode = byte_pair_encoding(tokenizer).encode
+        encode = text_encoder(tokenizer)
         for batch in part:
             for doc, text in zip(batch[0], batch[1]):
-                ids = array("I", encode(text.as_py() or "", allowed_special="all"))
+                ids = array("I", encode(text.as_py() or ""))
                 ids.append(end_id)
                 for k, (start, n) in enumerate(cut(len(ids), capacity)):
                     crc = crc32(ids[start : start + n].tobytes())

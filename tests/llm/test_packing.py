@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 from tokenizers import Tokenizer
 
-from shopstream.llm.encoding import byte_pair_encoding, default_tokenizer
+from shopstream.llm.encoding import default_tokenizer, text_encoder
 from shopstream.llm.packing import best_fit, cut, pack_documents
 
 ODD = [None, "", " ", "  a  b ", "a \n b\n  c", "it's  'll x'", "<|endoftext|> x", "tab\t x", "日本 語  x ", "trail \n", "word " * 3000]
@@ -14,9 +14,9 @@ ODD = [None, "", " ", "  a  b ", "a \n b\n  c", "it's  'll x'", "<|endoftext|> x
 
 def test_ids_equal_those_of_the_tokenizer():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    encoding = byte_pair_encoding(default_tokenizer())
-    for text in [*ODD[1:], "a  <|endoftext|><|endoftext|>b <|endoftext"]:
-        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+    encode = text_encoder(default_tokenizer())
+    for text in [*ODD[1:], "a  <|endoftext|><|endoftext|>b <|endoftext", " " * 1_002_000 + "x"]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_only_the_first_piece_is_short():
