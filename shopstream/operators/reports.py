@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.text import iso_date
+
 MONEY = "decimal(38,2)"
 
 # Headline ids and their dashboard names: active devices, new devices, order value.
@@ -85,9 +87,10 @@ def hourly_vs_yesterday(
 def day_over_day(daily: DataFrame) -> DataFrame:
     """Per metric and date with a value: the previous calendar day's value and the change in percent.
 
-    ``daily``: ``metric, dt, value`` (``dt`` as ``yyyy-MM-dd``).
+    ``daily``: ``metric, dt, value``.  A ``dt`` that is not a ``yyyy-MM-dd`` date has no day before it and
+    is none for others.
     """
-    by_date = Window.partitionBy("metric").orderBy("dt")
+    by_date = Window.partitionBy("metric", iso_date("dt").isNull()).orderBy("dt")
     follows = F.date_add(F.lag("dt").over(by_date).try_cast("date"), 1).cast("string") == F.col("dt")
     j = daily.where(F.col("value").isNotNull()).withColumn("prev_value", F.when(follows, F.lag("value").over(by_date)))
     pct = F.when(

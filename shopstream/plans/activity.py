@@ -268,10 +268,10 @@ GROUP BY f.log_date, f.ch
 
 # The compacted first-launch table: one row per device and date.
 DAU_TABLE_COMPACTION_SQL = CALENDAR_SQL + """
-SELECT log_date, mid, log_hour, seq, ts FROM firsts
+SELECT log_date, mid, log_hour, seq, uid, appid, area, os, ch, type, vs, ts FROM firsts
 """
 
 # One date of the first-launch table.
 SERVING_DAY_READ_SQL = CALENDAR_SQL + f"""
-SELECT log_date, mid, log_hour, seq, ts FROM firsts WHERE log_date = '{REPORT_DATE}'
+SELECT log_date, mid, log_hour, seq, uid, appid, area, os, ch, type, vs, ts FROM firsts WHERE log_date = '{REPORT_DATE}'
 """

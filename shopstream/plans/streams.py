@@ -32,14 +32,14 @@ def dau_table_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
     """The streamed first-launch table compacted to one row per key at a new location."""
     out = run_dir(spark, "dau_table_compaction")
     table = SD.run_dau_stream(spark, base_dir, out)
-    return SD.compact_dau(spark, table, f"{out}/compacted").select("log_date", "mid", "log_hour", "seq", "ts")
+    return SD.compact_dau(spark, table, f"{out}/compacted")
 
 
 def serving_day_read(spark: SparkSession, base_dir: str, day: str = REPORT_DATE) -> DataFrame:
     """One date of the streamed first-launch table, reading only that date's partition."""
     out = run_dir(spark, "serving_day_read")
     table = SD.run_dau_stream(spark, base_dir, out)
-    return SD.read_dau(spark, table, day).select("log_date", "mid", "log_hour", "seq", "ts")
+    return SD.read_dau(spark, table, day)
 
 
 def order_stream_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,10 +2,14 @@
 
 Each micro-batch of change entries is routed and flattened; the latest order
 image per id is masked, dated and written as a new version of the orders
-table (partitioned by creation date).  The hourly revenue table is then
-recomputed for the creation dates the batch touched, from the current orders
-of those dates, so a redelivered or repeated order is counted once.  Hours
-that lost all their orders get a zero row, which readers drop.
+table (partitioned by creation date).
+
+Hourly revenue is kept up to date by signed changes.  A narrow ledger, bucketed
+by order id, holds what each order last counted for.  An order that is new or
+has a newer image takes its old value out of its old hour and puts the new one
+into its new hour; redelivered entries change nothing.  A batch reads only the
+ledger buckets of its orders and the totals of the dates that change.  Hours
+that lost all their orders keep a row with zero orders, which readers drop.
 """
 
 from __future__ import annotations
@@ -28,12 +32,20 @@ ORDER_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in ORDER_COLUMNS[:7]]
     + [T.StructField("amount", T.DecimalType(18, 2))]
     + [T.StructField(c, T.StringType()) for c in ("create_time", "create_date", "create_hour")]
-    + [T.StructField("seq", T.LongType()), T.StructField("row_pos", T.IntegerType())]
+    + [T.StructField("seq", T.LongType()), T.StructField("row_pos", T.IntegerType()), T.StructField("day", T.StringType())]
 )
+LEDGER_COLUMNS = ("id", "seq", "row_pos", "create_date", "create_hour", "amount")
+LEDGER_SCHEMA = T.StructType(
+    [f for f in ORDER_SCHEMA if f.name in LEDGER_COLUMNS] + [T.StructField(K.BUCKET, T.IntegerType())]
+)
+# ``priced`` counts the orders with an amount: without any, the revenue is unknown and not zero.
 HOUR_SCHEMA = T.StructType(
     [T.StructField("create_date", T.StringType()), T.StructField("create_hour", T.StringType()),
-     T.StructField("orders", T.LongType()), T.StructField("gmv", T.DecimalType(38, 2))]
+     T.StructField("orders", T.LongType()), T.StructField("priced", T.LongType()),
+     T.StructField("gmv", T.DecimalType(38, 2)), T.StructField("day", T.StringType())]
 )
+HOUR = ["create_date", "create_hour"]
+TOTALS = ["orders", "priced", "gmv"]
 
 
 def current_orders(versions: DataFrame) -> DataFrame:
@@ -41,35 +53,60 @@ def current_orders(versions: DataFrame) -> DataFrame:
     return K.latest(versions.drop(K.BATCH), ["id"], ["seq", "row_pos"])
 
 
+def hour_changes(orders: DataFrame, before: DataFrame) -> DataFrame:
+    """What orders add to and take from each creation date and hour, given what they counted for before.
+
+    ``before`` holds at most one row per id; orders that are no newer than it change nothing.
+    """
+    place, old_place = F.struct("seq", "row_pos"), F.struct("old.seq", "old.row_pos")
+    both = orders.join(before.select("id", F.struct(*LEDGER_COLUMNS).alias("old")), "id", "left")
+    newer = both.where(F.col("old").isNull() | (place > old_place))
+    signed = F.array(
+        F.struct(*HOUR, "amount", F.lit(1).alias("sign")),
+        F.struct("old.create_date", "old.create_hour", "old.amount", F.lit(-1).alias("sign")),
+    )
+    rows = newer.select(F.inline(F.when(F.col("old").isNull(), F.slice(signed, 1, 1)).otherwise(signed)))
+    return rows.where(F.col("create_date").isNotNull()).groupBy(*HOUR).agg(
+        F.sum("sign").alias("orders"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("sign")).otherwise(0)).alias("priced"),
+        F.coalesce(F.sum(F.col("amount") * F.col("sign")), F.lit(0)).cast("decimal(38,2)").alias("gmv"),
+    )
+
+
+def upsert_hours(spark: SparkSession, orders: DataFrame, ledger: str, hours_table: str, batch_id: int) -> None:
+    """Carry a batch's orders (one row per id) into the hourly totals."""
+    entries = orders.select(*LEDGER_COLUMNS, K.bucket("id"))
+    buckets = K.values_of(entries, K.BUCKET)
+    stored = K.read_versions(spark, ledger, LEDGER_SCHEMA).where(
+        F.col(K.BUCKET).isin(buckets) & (F.col(K.BATCH) < batch_id)
+    )
+    changes = hour_changes(entries, K.latest(stored, ["id"], ["seq", "row_pos"])).persist()
+    totals = stored_hours(spark, hours_table, K.values_of(changes, "create_date"), batch_id)
+    sums = [F.sum(c).cast(HOUR_SCHEMA[c].dataType).alias(c) for c in TOTALS]
+    fresh = changes.unionByName(totals).groupBy(*HOUR).agg(*sums)
+    K.write_version(fresh.withColumn("day", F.col("create_date")), hours_table, batch_id, ["day"])
+    K.write_version(entries, ledger, batch_id, [K.BUCKET])
+    changes.unpersist()
+
+
+def latest_hours(versions: DataFrame) -> DataFrame:
+    """Latest totals of each date and hour; the hour of a date can be null."""
+    return K.latest(versions.select(F.struct(*HOUR).alias("hour"), *TOTALS, K.BATCH), ["hour"]).select("hour.*", *TOTALS)
+
+
+def stored_hours(spark: SparkSession, table: str, dates: list[str], before: int) -> DataFrame:
+    """Totals of the hours of some dates as they were before a batch."""
+    days = F.col("day").isin(dates) | (F.col("day").isNull() & F.lit("" in dates))
+    return latest_hours(K.read_versions(spark, table, HOUR_SCHEMA).where(days & (F.col(K.BATCH) < before)))
+
+
 def upsert_orders(spark: SparkSession, changes: DataFrame, orders_table: str, hours_table: str | None, batch_id: int) -> None:
     flat = C.flatten_changes(changes, distinct_entries=False)
     latest = C.latest_images(flat, C.ORDER_TOPIC, C.ORDER_FIELDS)
-    shaped = C.shape_orders(latest, "row_pos").persist()
-    K.write_version(shaped, orders_table, batch_id, ["create_date"])
+    shaped = C.shape_orders(latest, "row_pos").withColumn("day", F.col("create_date")).persist()
+    K.write_version(shaped, orders_table, batch_id, ["day"])
     if hours_table is not None:
-        ids = shaped.select("id")
-        stored = K.read_versions(spark, orders_table, ORDER_SCHEMA).where(F.col(K.BATCH) <= batch_id)
-        # Dates whose hours may change: those of the batch's orders and of
-        # earlier versions of the same ids.
-        touched = [
-            r[0] for r in stored.join(ids, "id", "left_semi").select("create_date").distinct().collect()
-            if r[0] is not None
-        ]
-        if touched:
-            in_dates = stored.where(F.col("create_date").isin(touched)).select("id").distinct()
-            cur = current_orders(stored.join(in_dates, "id", "left_semi")).where(F.col("create_date").isin(touched))
-            fresh = O.gmv_hourly(cur)
-            old = K.latest(
-                K.read_versions(spark, hours_table, HOUR_SCHEMA).where(
-                    F.col("create_date").isin(touched) & (F.col(K.BATCH) < batch_id)
-                ),
-                ["create_date", "create_hour"],
-            ).select("create_date", "create_hour")
-            gone = old.join(fresh, ["create_date", "create_hour"], "left_anti").select(
-                "create_date", "create_hour", F.lit(0).cast("bigint").alias("orders"),
-                F.lit(None).cast("decimal(38,2)").alias("gmv"),
-            )
-            K.write_version(fresh.unionByName(gone), hours_table, batch_id, ["create_date"])
+        upsert_hours(spark, shaped, f"{hours_table}_ledger", hours_table, batch_id)
     shaped.unpersist()
 
 
@@ -87,8 +124,9 @@ def read_orders(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_hours(spark: SparkSession, table: str) -> DataFrame:
-    latest = K.latest(K.read_versions(spark, table, HOUR_SCHEMA), ["create_date", "create_hour"])
-    return latest.where(F.col("orders") > 0).select("create_date", "create_hour", "orders", "gmv")
+    """Orders and revenue of every date and hour that has orders."""
+    gmv = F.when(F.col("priced") > 0, F.col("gmv")).alias("gmv")
+    return latest_hours(K.read_versions(spark, table, HOUR_SCHEMA)).where("orders > 0").select(*HOUR, "orders", gmv)
 
 
 def run_order_stream(

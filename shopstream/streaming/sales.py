@@ -1,27 +1,25 @@
 """Streaming sale details: orders joined to lines within 300 s, enriched and stored.
 
-Two streaming queries over the change stream:
-
-* the **user job** keeps a versioned user table (``id, seq, row_pos`` and the
-  enrichment fields) so a sale can see the buyer as of its position in the
-  change stream;
-* the **sale job** flattens order and line entries, joins them with Spark's
-  stream-stream interval join (both sides watermarked on the commit time, so
-  join state older than the bound plus the allowed disorder is dropped), and
-  in ``foreachBatch`` enriches each pair with the buyer version current at
-  the later of its two entries, then upserts rows keyed by
-  ``order_detail_id`` into a sale table partitioned by ``dt``, together with
-  the search tokens of each row and a token index.
-
-Image rows that cannot be decoded (no id) are quarantined by the user job.
-In this order (users first, then sales) a sale always finds the buyer
-versions that precede it; run side by side, the sale job may enrich a pair
-before a just-arrived user version is stored.
+Entries can reach the job in any order and any number of batches; the stored
+sales are always those of a batch run over everything read so far.  Each batch
+
+* stores its orders and lines, partitioned by the day of their commit, and
+  its user versions, partitioned by a bucket of the user id;
+* joins its orders and lines with the stored ones of the hours within reach.
+  Files of a batch span few hours, so Parquet's statistics skip the others of
+  the day, and no join state is held;
+* stores the new pairs, partitioned by their place in the change log, and
+  finds earlier pairs whose buyer has a new version that precedes them;
+* enriches all these pairs with the buyer as of their place in the change log
+  and upserts them, by ``order_detail_id``, into the sale table (partitioned
+  by creation date) together with the search tokens and the token index.
+
+Image rows that cannot be decoded (no id) go to a quarantine table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,142 +30,182 @@ from shopstream.sources import keyed as K
 from shopstream.sources.tables import CHANGE_LOG, stream_table
 from shopstream.streaming.runner import run_batches
 
-# Allowed disorder of commit times in the change stream.
-WATERMARK_DELAY = "1 minute"
+HOUR_SECONDS = 3600
+#: Entries of the change log whose pairs share a partition.
+SPAN = 1_000_000
 
-USER_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType()), T.StructField("seq", T.LongType()),
-     T.StructField("row_pos", T.IntegerType()), T.StructField("user_gender", T.StringType()),
-     T.StructField("user_level", T.StringType()), T.StructField("birthday", T.StringType())]
+TEXT, LONG, INT = T.StringType(), T.LongType(), T.IntegerType()
+
+
+def schema(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(*f) for f in fields])
+
+
+def side_schema(names: tuple[str, ...]) -> T.StructType:
+    places = (("seq", LONG), ("row_pos", INT), ("change_ts", T.TimestampType()), ("hour", LONG), ("day", LONG))
+    return schema(*((n, TEXT) for n in names), *places)
+
+
+ORDER_SCHEMA = side_schema(S.ORDER_JOIN_FIELDS)
+LINE_SCHEMA = side_schema(S.LINE_FIELDS)
+USER_SCHEMA = schema(
+    ("id", TEXT), ("seq", LONG), ("row_pos", INT), ("user_gender", TEXT), ("user_level", TEXT), ("birthday", TEXT),
+    (K.BUCKET, INT),
 )
-SALE_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType()) for c in ("order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "user_gender")]
-    + [T.StructField("user_age", T.IntegerType()), T.StructField("user_level", T.StringType()),
-       T.StructField("sku_price", T.DecimalType(18, 2)), T.StructField("sku_name", T.StringType()),
-       T.StructField("_order", T.ArrayType(T.LongType())), T.StructField("tokens", T.ArrayType(T.StringType())),
-       T.StructField("dt", T.StringType())]
+PAIR_SCHEMA = schema(
+    *((f"o_{f.name}", f.dataType) for f in ORDER_SCHEMA if f.name not in ("hour", "day")),
+    *((f"d_{f.name}", f.dataType) for f in LINE_SCHEMA if f.name not in ("hour", "day")),
+    ("span", LONG),
 )
-INDEX_SCHEMA = T.StructType(
-    [T.StructField("token", T.StringType()), T.StructField("order_detail_id", T.StringType()),
-     T.StructField("dt", T.StringType())]
+# The sale date is kept as it is; ``day`` is its partition, which cannot tell an empty text from null.
+SALE_SCHEMA = schema(
+    *((c, TEXT) for c in S.SALE_COLUMNS if c not in ("user_age", "sku_price")),
+    ("user_age", INT), ("sku_price", T.DecimalType(18, 2)),
+    ("_order", T.ArrayType(LONG)), ("tokens", T.ArrayType(TEXT)), ("day", TEXT),
 )
+INDEX_SCHEMA = schema(("token", TEXT), ("order_detail_id", TEXT), ("dt", TEXT), ("day", TEXT))
+PAIR_PLACE = ("d_seq", "d_row_pos", "o_seq", "o_row_pos")
 
 
-def user_rows(flat: DataFrame) -> DataFrame:
-    rows = flat.where(F.col("topic") == C.USER_TOPIC).select(
-        C.image_value(F.col("after"), "id").alias("id"), "seq", "row_pos",
-        C.image_value(F.col("after"), "gender").alias("user_gender"),
-        C.image_value(F.col("after"), "user_level").alias("user_level"),
-        C.image_value(F.col("after"), "birthday").alias("birthday"),
+def images(flat: DataFrame, topic: str, names: tuple[str, ...]) -> DataFrame:
+    """Rows of one topic with the named fields, their place in the change log, and hour and day of their commit."""
+    hour = F.floor(F.unix_seconds("change_ts") / HOUR_SECONDS)
+    rows = flat.where(F.col("topic") == topic).select(
+        *[C.image_value(F.col("after"), n).alias(n) for n in names], "seq", "row_pos", "change_ts",
+        hour.alias("hour"), F.floor(hour / 24).alias("day"),
     )
     return rows.where(F.col("id").isNotNull())
 
 
-def user_job(spark: SparkSession, changes: DataFrame, table: str, quarantine: str, checkpoint: str):
-    """Keep every user version and set aside undecodable images, versioned by batch (replay-safe)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        flat = C.flatten_changes(batch, distinct_entries=False).persist()
-        K.write_version(user_rows(flat), table, batch_id)
-        K.write_version(quarantine_rows(flat), quarantine, batch_id)
-        flat.unpersist()
+def user_rows(flat: DataFrame) -> DataFrame:
+    users = images(flat, C.USER_TOPIC, ("id", "gender", "user_level", "birthday"))
+    return users.withColumnRenamed("gender", "user_gender").drop("change_ts", "hour", "day").withColumn(K.BUCKET, K.bucket("id"))
 
-    return run_batches(changes, handle, checkpoint, "user_versions")
 
+def quarantine_rows(flat: DataFrame) -> DataFrame:
+    """Flattened order, line and user rows whose after-image has no id."""
+    bad = flat.where(F.col("after").isNull() | C.image_value(F.col("after"), "id").isNull())
+    return bad.select("seq", "row_pos", "topic", F.lit("no_id").alias("reason"))
 
-def user_intervals(spark: SparkSession, table: str) -> DataFrame:
-    """Stored user versions as ``id, seq, next_seq`` intervals (see :func:`sales.user_intervals`)."""
-    from pyspark.sql import Window
 
-    v = K.read_versions(spark, table, USER_SCHEMA)
-    per_entry = v.groupBy("id", "seq").agg(
+def user_intervals(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame:
+    """Stored versions of the users in ``buckets`` as intervals (see :func:`sales.user_intervals`)."""
+    versions = K.read_versions(spark, table, USER_SCHEMA).where(F.col(K.BUCKET).isin(buckets))
+    per_entry = versions.groupBy("id", "seq").agg(
         F.max_by(F.struct("user_gender", "user_level", "birthday"), "row_pos").alias("_v")
     )
-    w = Window.partitionBy("id").orderBy("seq")
-    return per_entry.select("id", "seq", F.lead("seq").over(w).alias("next_seq"), "_v.*")
-
-
-def _side(flat: DataFrame, topic: str, names, prefix: str, delay: str) -> DataFrame:
-    rows = flat.where(F.col("topic") == topic).select(
-        *[C.image_value(F.col("after"), n).alias(f"{prefix}{n}") for n in names],
-        F.col("seq").alias(f"{prefix}seq"),
-        F.col("row_pos").alias(f"{prefix}row_pos"),
-        F.col("change_ts").alias(f"{prefix}change_ts"),
+    following = F.lead("seq").over(Window.partitionBy("id").orderBy("seq"))
+    return per_entry.select("id", "seq", following.alias("next_seq"), "_v.*")
+
+
+def new_pairs(
+    spark: SparkSession, orders: DataFrame, lines: DataFrame, paths: dict, batch_id: int, bound_s: int
+) -> DataFrame:
+    """Pairs within the bound with at least one side from this batch.
+
+    Stored orders and lines are read for the hours of the batch and those within the bound of them.
+    """
+    reach = -(-bound_s // HOUR_SECONDS)
+    hours = K.values_of(orders.select("hour").unionByName(lines.select("hour")), "hour")
+    near = sorted({h + k for h in hours for k in range(-reach, reach + 1)})
+    days = sorted({h // 24 for h in near})
+
+    def current(fresh: DataFrame, table: str, fields: T.StructType) -> DataFrame:
+        rows = fresh.withColumn(K.BATCH, F.lit(batch_id).cast("bigint"))
+        if batch_id:
+            stored = K.read_versions(spark, paths[table], fields)
+            within = F.col("day").isin(days) & F.col("hour").isin(near)
+            rows = rows.unionByName(stored.where(within & (F.col(K.BATCH) < batch_id)))
+        return K.latest(rows, ["id"], ["seq", "row_pos", K.BATCH])
+
+    pairs = S.interval_pairs(current(orders, "orders", ORDER_SCHEMA), current(lines, "lines", LINE_SCHEMA), bound_s)
+    fresh = pairs.where((F.col(f"o_{K.BATCH}") == batch_id) | (F.col(f"d_{K.BATCH}") == batch_id))
+    return fresh.withColumn("span", F.floor(F.greatest("o_seq", "d_seq") / SPAN)).select(*PAIR_SCHEMA.names)
+
+
+def outdated_pairs(spark: SparkSession, pairs_table: str, users: DataFrame, batch_id: int) -> DataFrame | None:
+    """Earlier pairs that a user version of this batch precedes; None if there can be none.
+
+    Versions that arrive in order have no later pairs, so only the last partition is read for them.
+    """
+    first = users.agg(F.min("seq")).head()[0]
+    if first is None or batch_id == 0:
+        return None
+    stored = K.read_versions(spark, pairs_table, PAIR_SCHEMA).where(
+        (F.col("span") >= first // SPAN) & (F.col(K.BATCH) < batch_id)
     )
-    return rows.where(F.col(f"{prefix}id").isNotNull()).withWatermark(f"{prefix}change_ts", delay)
-
-
-def pair_stream(changes: DataFrame, bound_s: int = S.JOIN_BOUND_SECONDS, delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Order-line pairs of a change stream within ``bound_s``, as a stream (``o_*``, ``d_*`` columns)."""
-    flat = C.flatten_changes(changes, distinct_entries=False)
-    o = _side(flat, C.ORDER_TOPIC, S.ORDER_JOIN_FIELDS, "o_", delay)
-    d = _side(flat, C.DETAIL_TOPIC, S.LINE_FIELDS, "d_", delay)
-    bound = F.expr(f"INTERVAL {int(bound_s)} SECONDS")
-    cond = (
-        (o["o_id"] == d["d_order_id"])
-        & (d["d_change_ts"] >= o["o_change_ts"] - bound)
-        & (d["d_change_ts"] <= o["o_change_ts"] + bound)
+    late = users.groupBy("id").agg(F.min("seq").alias("_first"))
+    precedes = (F.col("o_user_id") == F.col("id")) & (F.greatest("o_seq", "d_seq") > F.col("_first"))
+    return stored.join(late, precedes, "left_semi").drop(K.BATCH)
+
+
+def store_batch(spark: SparkSession, changes: DataFrame, paths: dict, batch_id: int, bound_s: int) -> None:
+    """Take one batch of change entries into the stored tables; a replay rewrites only its own rows."""
+    flat = C.flatten_changes(changes, distinct_entries=False).persist()
+    users = user_rows(flat).persist()
+    orders, lines = images(flat, C.ORDER_TOPIC, S.ORDER_JOIN_FIELDS), images(flat, C.DETAIL_TOPIC, S.LINE_FIELDS)
+    K.write_version(quarantine_rows(flat), paths["quarantine"], batch_id)
+    K.write_version(users, paths["users"], batch_id, [K.BUCKET])
+    K.write_version(orders, paths["orders"], batch_id, ["day"])
+    K.write_version(lines, paths["lines"], batch_id, ["day"])
+
+    pairs = new_pairs(spark, orders, lines, paths, batch_id, bound_s).persist()
+    K.write_version(pairs, paths["pairs"], batch_id, ["span"])
+    outdated = outdated_pairs(spark, paths["pairs"], users, batch_id)
+    store_sales(spark, pairs if outdated is None else pairs.unionByName(outdated), paths, batch_id)
+    for cached in (pairs, users, flat):
+        cached.unpersist()
+
+
+def store_sales(spark: SparkSession, pairs: DataFrame, paths: dict, batch_id: int) -> None:
+    """Enrich pairs with their buyers and upsert them with their tokens."""
+    buyers = user_intervals(spark, paths["users"], K.values_of(pairs, K.bucket("o_user_id")))
+    sales = S.enrich_pairs(pairs, buyers, keep=PAIR_PLACE)
+    place = F.array(*[F.col(c).cast("bigint") for c in PAIR_PLACE])
+    rows = sales.select(
+        *S.SALE_COLUMNS, place.alias("_order"), distinct_tokens("sku_name").alias("tokens"), F.col("dt").alias("day")
     )
-    return o.join(d, cond, "inner")
-
-
-def store_sales(spark: SparkSession, pairs: DataFrame, users_table: str, paths: dict, batch_id: int) -> None:
-    keep = ("d_seq", "d_row_pos", "o_seq", "o_row_pos")
-    sales = S.enrich_pairs(pairs, user_intervals(spark, users_table), keep=keep)
-    order = F.array(*[F.col(c).cast("bigint") for c in keep])
-    rows = sales.select(*S.SALE_COLUMNS, order.alias("_order"), distinct_tokens("sku_name").alias("tokens"))
-    # Within one batch keep one row per line id: the latest line and order versions.
     latest = K.latest(rows, ["order_detail_id"], ["_order"]).persist()
-    K.write_version(latest, paths["sales"], batch_id, ["dt"])
-    index = latest.select(F.explode("tokens").alias("token"), "order_detail_id", "dt")
-    K.write_version(index, paths["index"], batch_id, ["dt"])
+    K.write_version(latest, paths["sales"], batch_id, ["day"])
+    index = latest.select(F.explode("tokens").alias("token"), "order_detail_id", "dt", "day")
+    K.write_version(index, paths["index"], batch_id, ["day"])
     latest.unpersist()
 
 
-def sale_job(spark: SparkSession, changes: DataFrame, users_table: str, out_dir: str,
-             bound_s: int = S.JOIN_BOUND_SECONDS, delay: str = WATERMARK_DELAY) -> dict:
-    paths = {"sales": f"{out_dir}/sales", "index": f"{out_dir}/sale_tokens"}
+def sale_job(spark: SparkSession, changes: DataFrame, out_dir: str, bound_s: int = S.JOIN_BOUND_SECONDS) -> dict:
+    """Run the job on a stream of change entries until the available input is done; returns the table paths."""
+    tables = {"sales": "sales", "index": "sale_tokens"}
+    tables |= {name: name for name in ("orders", "lines", "users", "pairs", "quarantine")}
+    paths = {name: f"{out_dir}/{table}" for name, table in tables.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_sales(spark, batch, users_table, paths, batch_id)
+        store_batch(spark, batch, paths, batch_id, bound_s)
 
-    run_batches(pair_stream(changes, bound_s, delay), handle, f"{out_dir}/checkpoint_sales", "sale_detail_build")
+    run_batches(changes, handle, f"{out_dir}/checkpoint", "sale_detail_build")
     return paths
 
 
-def quarantine_rows(flat: DataFrame) -> DataFrame:
-    """Flattened order, line and user rows whose after-image has no id."""
-    bad = flat.where(F.col("after").isNull() | C.image_value(F.col("after"), "id").isNull())
-    return bad.select("seq", "row_pos", "topic", F.lit("no_id").alias("reason"))
+def stored_sales(spark: SparkSession, table: str, day: str | None = None) -> DataFrame:
+    """Stored sale rows with their tokens, one per ``order_detail_id``; one creation date only if given."""
+    versions = K.read_versions(spark, table, SALE_SCHEMA)
+    if day is not None:
+        versions = versions.where(F.col("day") == day)
+    return K.latest(versions, ["order_detail_id"], ["_order", K.BATCH])
 
 
 def read_sales(spark: SparkSession, table: str) -> DataFrame:
     """Stored sale rows, one per ``order_detail_id`` (latest line and order versions)."""
-    latest = K.latest(K.read_versions(spark, table, SALE_SCHEMA), ["order_detail_id"], ["_order", K.BATCH])
-    return latest.select(*S.SALE_COLUMNS)
+    return stored_sales(spark, table).select(*S.SALE_COLUMNS)
 
 
 def read_index(spark: SparkSession, index_table: str, sales_table: str) -> DataFrame:
     """Stored token index rows of the current sale rows (those written with the current version)."""
-    current = K.latest(
-        K.read_versions(spark, sales_table, SALE_SCHEMA).select("order_detail_id", "_order", K.BATCH),
-        ["order_detail_id"],
-        ["_order", K.BATCH],
-    )
+    current = stored_sales(spark, sales_table).select("order_detail_id", K.BATCH)
     index = K.read_versions(spark, index_table, INDEX_SCHEMA)
-    live = index.join(current.select("order_detail_id", K.BATCH), ["order_detail_id", K.BATCH], "left_semi")
-    return live.select("dt", "token", "order_detail_id")
+    return index.join(current, ["order_detail_id", K.BATCH], "left_semi").select("dt", "token", "order_detail_id")
 
 
 def run_sale_build(spark: SparkSession, base_dir: str, out_dir: str, max_files_per_trigger: int | None = None) -> dict:
-    """Run the user job (with the quarantine) and then the sale job over ``change_log`` of ``base_dir``."""
-
-    def changes() -> DataFrame:
-        return stream_table(spark, base_dir, CHANGE_LOG, max_files_per_trigger=max_files_per_trigger)
-
-    users = f"{out_dir}/users"
-    user_job(spark, changes(), users, f"{out_dir}/quarantine", f"{out_dir}/checkpoint_users")
-    paths = sale_job(spark, changes(), users, out_dir)
-    paths["users"] = users
-    paths["quarantine"] = f"{out_dir}/quarantine"
-    return paths
+    """Run the job over ``change_log`` of ``base_dir``."""
+    changes = stream_table(spark, base_dir, CHANGE_LOG, max_files_per_trigger=max_files_per_trigger)
+    return sale_job(spark, changes, out_dir)
