@@ -18,6 +18,7 @@ from shopstream.streaming import exports as SE
 from shopstream.streaming import dau as SD
 from shopstream.streaming import orders as SO
 from shopstream.streaming import sales as SS
+from shopstream.streaming import windows as SW
 
 REPORT_DATE = "2026-02-14"
 
@@ -100,3 +101,30 @@ def launch_document_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """Launch documents as appended to the document folder."""
     out = run_dir(spark, "launch_document_append")
     return SE.read_docs(spark, SE.run_document_append(spark, base_dir, out))
+
+
+def channel_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Launches per channel and 10-second window, each written once after the window closed."""
+    launches = SW.launch_stream(spark, base_dir)
+    return SW.run_to_end(launches, lambda rows: SW.channel_counts(rows, SW.POST_DELAY), run_dir(spark, "channel_window_counts"))
+
+
+def channel_window_counts_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same counts by one SQL statement over the launch stream as a table."""
+    return SW.run_to_end(
+        SW.launch_stream(spark, base_dir),
+        lambda rows: SW.channel_counts_sql(spark, rows, delay=SW.POST_DELAY),
+        run_dir(spark, "channel_window_counts_sql"),
+    )
+
+
+def tumbling_tick_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tick members per key and 5-second window, each written once after the window closed."""
+    ticks = SW.tick_stream(spark, base_dir)
+    return SW.run_to_end(ticks, lambda rows: SW.tumbling_members(rows, SW.TICK_DELAY), run_dir(spark, "tumbling_tick_members"))
+
+
+def sliding_tick_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct tick members per key in 4-second windows sliding by 2 seconds, each written once."""
+    ticks = SW.tick_stream(spark, base_dir)
+    return SW.run_to_end(ticks, lambda rows: SW.sliding_members(rows, SW.TICK_DELAY), run_dir(spark, "sliding_tick_members"))

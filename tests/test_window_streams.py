@@ -6,11 +6,14 @@ The ticks are made up for the test; a far-future tick closes the last windows.
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopstream.operators import ticks as T
+from shopstream.plans import alerts, streams, ticks
 from shopstream.streaming import windows as SW
-from tests.helpers import spark_rows
+from tests.helpers import data_dir, spark_rows
+from tests.test_streams import split_table
 
 SCHEMA = "line_no long, key string, ts long, n int"
 
@@ -101,3 +104,23 @@ def test_channel_window_streams(spark):
     want = spark_rows(CH.channel_window_counts(spark.createDataFrame(rows, LAUNCH_SCHEMA)))
     assert spark_rows(run(SW.channel_counts, "channel_out")) == want
     assert spark_rows(run(lambda s: SW.channel_counts_sql(spark, s), "channel_sql_out")) == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_whole_streams_give_the_batch_windows(spark, dataset):
+    base = data_dir(dataset)
+    for job, batch in [
+        (streams.channel_window_counts, alerts.channel_window_counts),
+        (streams.channel_window_counts_sql, alerts.channel_window_counts_sql),
+        (streams.tumbling_tick_members, ticks.tumbling_tick_members),
+        (streams.sliding_tick_members, ticks.sliding_tick_members),
+    ]:
+        assert spark_rows(job(spark, base)) == spark_rows(batch(spark, base)), job.__name__
+
+
+def test_windows_of_a_stream_in_many_batches(spark):
+    """Ticks up to a minute late still count, in whichever batch they come."""
+    folder = split_table(spark, data_dir("sf0.001"), "tick_lines", "line_no", 4)
+    rows = SW.tick_stream(spark, folder, max_files_per_trigger=1)
+    got = SW.run_to_end(rows, lambda r: SW.tumbling_members(r, SW.TICK_DELAY), tempfile.mkdtemp(prefix="run-end-"))
+    assert spark_rows(got) == spark_rows(ticks.tumbling_tick_members(spark, data_dir("sf0.001")))
