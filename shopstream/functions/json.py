@@ -25,6 +25,13 @@ ACTION_FIELDS = ("mid", "uid", "appid", "area", "os", "type", "evid", "pgid", "n
 # A JSON object: optional leading whitespace, then an opening brace.
 OBJECT_START = r"^[ \t\r\n]*\{"
 OBJECT_END = r"\}[ \t\r\n]*\z"
+# A number that a double may not hold, and all that can stand before one: the number of ``mid``, whose
+# type counts, strings, elements of arrays, short numbers, numbers with an exponent, and the rest.
+LONG_NUMBER = r"[0-9.]{16}"
+BEFORE_LONG_NUMBER = (
+    r'\G((?:"mid"\s*+:\s*+-?[0-9.eE+-]++|"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?<!:\s{0,9})-?[0-9.eE+-]++'
+    r'|-?[0-9.]{1,15}+(?![0-9.])(?:[eE][0-9+-]++)?+|-?[0-9.]++[eE][0-9+-]++)*+)'
+)
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,9 +44,15 @@ def body_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType(out)
 
 
+def exact_numbers(body: Column) -> Column:
+    """The body with quotes around long numbers, so that their digits are not rounded to a double."""
+    quoted = F.regexp_replace(body, BEFORE_LONG_NUMBER + r"(-?[0-9.]{16,}+)", r'$1"$2"')
+    return F.when(body.rlike(LONG_NUMBER), quoted).otherwise(body)
+
+
 def parse_body(body: Column, fields: Sequence[str]) -> Column:
     """Struct of the named fields of a JSON body (see module docstring)."""
-    return F.from_json(body, body_schema(fields), STRICT | {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    return F.from_json(exact_numbers(body), body_schema(fields), STRICT | {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
 
 
 def is_object(body: Column, parsed: Column) -> Column:

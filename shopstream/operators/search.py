@@ -3,7 +3,7 @@
 A row is a hit when its item name holds every token of the keyword, in any
 order (see :func:`shopstream.functions.text.tokens`); a keyword without
 tokens matches nothing.  The keyword's tokens are a constant that Catalyst
-folds, so the test per row is one tokenization and a few lookups.
+folds and those of the names are stored, so the test per row is a few lookups.
 """
 
 from __future__ import annotations
@@ -26,15 +26,32 @@ AGE_TITLE = "年龄占比"
 FACET_LIMITS = {"user_gender": 100, "user_age": 2}
 
 
-def matches(name: Column, keyword: str) -> Column:
-    """True when ``name`` holds every token of ``keyword`` (which must have one)."""
+def matches(words: Column, keyword: str) -> Column:
+    """True when ``words`` holds every token of ``keyword`` (which must have one)."""
     kw = tokens(F.lit(keyword))
-    return (F.size(kw) > 0) & (F.size(F.array_except(kw, tokens(name))) == 0)
+    return (F.size(kw) > 0) & (F.size(F.array_except(kw, words)) == 0)
 
 
 def search(sales: DataFrame, day: str, keyword: str) -> DataFrame:
-    """Hits of ``keyword`` among the sale rows of ``day`` (all sale columns)."""
-    return sales.where((F.col("dt") == F.lit(day)) & matches(F.col("sku_name"), keyword))
+    """Hits of ``keyword`` among the sale rows of ``day``; ``tokens`` holds the words of their names."""
+    return sales.where((F.col("dt") == F.lit(day)) & matches(F.col("tokens"), keyword))
+
+
+def word_reports(sales: DataFrame) -> DataFrame:
+    """Hits and the shares of genders and age bands for every date and every word of the names."""
+    gender, age = F.col("user_gender"), F.col("user_age")
+    shares = {
+        "male_pct": gender == "M",
+        "female_pct": gender == "F",
+        "under_20_pct": age < 20,
+        "from_20_to_29_pct": (age >= 20) & (age < 30),
+        "from_30_pct": age >= 30,
+    }
+    words = sales.where(F.col("dt").isNotNull()).select("dt", "user_gender", "user_age", F.explode("tokens").alias("token"))
+    counts = words.groupBy("dt", "token").agg(
+        F.count(F.lit(1)).alias("hits"), *[F.count_if(condition).alias(name) for name, condition in shares.items()]
+    )
+    return counts.select("dt", "token", "hits", *[_pct(F.col(name), F.col("hits")).alias(name) for name in shares])
 
 
 def total(hits: DataFrame) -> DataFrame:
@@ -121,6 +138,7 @@ def page(hits: DataFrame, page_no: int, size: int) -> DataFrame:
 
 def report(hits: DataFrame, page_no: int = 1, size: int = 10) -> DataFrame:
     """One nested row: ``total``, ``stat`` (gender then age shares) and ``detail`` (one page)."""
+    hits = hits.select(*HIT_COLUMNS).checkpoint()  # each part reads them
     g = _gender_rows(hits)
     a = _age_rows(hits)
     p = page(hits, page_no, size)

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.operators import baskets as B
+from shopstream.operators import logs as L
 from shopstream.operators import search as Q
 from shopstream.operators import sales as S
 from shopstream.plans.changes import _FLAT_CTE, _img, _money, flat
+from shopstream.sources.tables import LOG_POSTS, read_table
+from shopstream.streaming.sales import shared_sale_table, stored_sales
 
 REPORT_DATE = "2026-02-14"
 KEYWORD = "red"
@@ -24,7 +28,9 @@ def sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hits(spark: SparkSession, base_dir: str, day: str = REPORT_DATE, keyword: str = KEYWORD) -> DataFrame:
-    return Q.search(sales(spark, base_dir), day, keyword)
+    """Hits of a keyword in the stored sale table, of which only one date is read."""
+    table = shared_sale_table(spark, base_dir)["sales"]
+    return Q.search(stored_sales(spark, table, day), day, keyword)
 
 
 def order_detail_full_join(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,6 +106,18 @@ def sale_search_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.report(hits(spark, base_dir), 1, 10)
 
 
+def items_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every item, the ten items that most orders hold together with it."""
+    return B.bought_together(S.latest_lines(flat(spark, base_dir)))
+
+
+def last_touch_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every sold order line with its buyer's last action on the item before the order."""
+    f = flat(spark, base_dir)
+    posts = read_table(spark, base_dir, LOG_POSTS, "post_id", "recv_ts", "body")
+    return B.last_touches(S.latest_orders(f), S.latest_lines(f), L.decode_actions(posts, distinct_posts=False).rows)
+
+
 # Latest order and line images, timed by their entries' commit times.
 _PAIRS = _FLAT_CTE + f"""
 , o AS (

@@ -3,13 +3,16 @@
 Each job reads its input table of ``base_dir`` as a file stream, processes
 everything available (``availableNow``), and returns the stored table as
 read back afterwards.  Checkpoints and tables go to a fresh folder under the
-session's checkpoint folder (``spark.checkpoint.dir``).
+session's checkpoint folder (``spark.checkpoint.dir``); the sale tables, which
+search reads too, are kept for the whole application.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shopstream.operators import search as Q
 from shopstream.session import run_dir
 from shopstream.streaming import alerts as SA
 from shopstream.streaming import collector as SC
@@ -66,15 +69,13 @@ def coupon_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sale_detail_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """The sale table as the streaming join, enrichment and upsert leave it."""
-    out = run_dir(spark, "sale_detail_build")
-    paths = SS.run_sale_build(spark, base_dir, out)
+    paths = SS.shared_sale_table(spark, base_dir)
     return SS.read_sales(spark, paths["sales"])
 
 
 def sale_token_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """The token index stored with the streamed sale table."""
-    out = run_dir(spark, "sale_token_index")
-    paths = SS.run_sale_build(spark, base_dir, out)
+    paths = SS.shared_sale_table(spark, base_dir)
     return SS.read_index(spark, paths["index"], paths["sales"])
 
 
@@ -128,3 +129,11 @@ def sliding_tick_members(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct tick members per key in 4-second windows sliding by 2 seconds, each written once."""
     ticks = SW.tick_stream(spark, base_dir)
     return SW.run_to_end(ticks, lambda rows: SW.sliding_members(rows, SW.TICK_DELAY), run_dir(spark, "sliding_tick_members"))
+
+
+def sale_word_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search reports for every item-name word and date, stored by date."""
+    path = run_dir(spark, "sale_word_reports")
+    reports = Q.word_reports(SS.stored_sales(spark, SS.shared_sale_table(spark, base_dir)["sales"]))
+    reports.withColumn("day", F.col("dt")).hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(reports.schema).parquet(path).select(*reports.columns)

@@ -19,6 +19,8 @@ Image rows that cannot be decoded (no id) go to a quarantine table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 from shopstream.functions.text import distinct_tokens
 from shopstream.operators import changes as C
 from shopstream.operators import sales as S
+from shopstream.session import checkpoint_root
 from shopstream.sources import keyed as K
 from shopstream.sources.tables import CHANGE_LOG, stream_table
 from shopstream.streaming.runner import run_batches
@@ -209,3 +212,12 @@ def run_sale_build(spark: SparkSession, base_dir: str, out_dir: str, max_files_p
     """Run the job over ``change_log`` of ``base_dir``."""
     changes = stream_table(spark, base_dir, CHANGE_LOG, max_files_per_trigger=max_files_per_trigger)
     return sale_job(spark, changes, out_dir)
+
+
+def shared_sale_table(spark: SparkSession, base_dir: str) -> dict:
+    """The stored sale tables of ``base_dir``, which all jobs of an application share.
+
+    The first call builds them; later ones only take in change entries that have come since.
+    """
+    source = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return run_sale_build(spark, base_dir, f"{checkpoint_root(spark)}/sales/{spark.sparkContext.applicationId}/{source}")

@@ -1,5 +1,6 @@
 """Values at the edges of number, time and JSON parsing, worked out by hand."""
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.json import ACTION_FIELDS, is_object, parse_body
 from shopstream.functions.text import money, plain_int
 from shopstream.functions.time import floor_div, window_start
+from shopstream.operators import logs as L
 from shopstream.operators.orders import top_selling_skus
 from shopstream.operators.reports import day_over_day, hourly_map
 from shopstream.operators.ticks import decode_ticks
@@ -56,3 +58,17 @@ def test_change_needs_the_day_before(spark):
     daily = spark.createDataFrame([("dau", "2026-02-01", 4), ("dau", "2026-02-02", 5), ("dau", "2026-02-04", 6)], "metric string, dt string, value int")
     found = {r.dt: (r.prev_value, r.pct_change) for r in day_over_day(daily).collect()}
     assert found == {"2026-02-01": (None, None), "2026-02-02": (Decimal(4), 25.0), "2026-02-04": (None, None)}
+
+
+def test_long_numbers_keep_their_digits(spark):
+    # Made-up bodies with numbers that a double cannot hold, beside strings and short numbers.
+    bodies = [
+        ('{"mid":"a","uid":12345678901234567890.12,"area":"1234567890123456789","vs":1.50}', ("12345678901234567890.12", "1234567890123456789", "1.5")),
+        ('{"mid":"a","uid":-1234567890123456789012, "area":"x \\" 12345678901234567890","vs":1e3}', ("-1234567890123456789012", 'x " 12345678901234567890', "1000.0")),
+        ('{"uid":[1,12345678901234567],"mid":"12345678901234567","vs":12345678901234567}', ('[1,12345678901234567]', None, "12345678901234567")),
+        ('{"mid":12345678901234567890,"vs":7}', None),
+        ('{"mid":"a","uid":"' + "12345678901234567890 ä " * 3000 + '","vs":3}', ("12345678901234567890 ä " * 3000, None, "3")),
+    ]
+    posts = spark.createDataFrame([(i, dt.datetime(2026, 2, 14), b) for i, (b, _) in enumerate(bodies)], "post_id long, recv_ts timestamp, body string")
+    found = {r.seq: (r.uid, r.area, r.vs) for r in L.decode_actions(posts).rows.join(L.decode_posts(posts).select("seq", "vs"), "seq").collect()}
+    assert found == {i: want for i, (_, want) in enumerate(bodies) if want}
