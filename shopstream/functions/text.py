@@ -15,6 +15,9 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 PLAIN_INTEGER = r"^-?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+# A date and time written yyyy-MM-dd HH:mm:ss.
+DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SHOP_ZONE = "+08:00"
 
 # Masked phones keep this many leading characters, then a fixed run of stars.
 PHONE_KEEP = 4
@@ -81,3 +84,9 @@ def create_hour(create_time: Column | str) -> Column:
     c = _col(create_time)
     rest = F.when(F.instr(c, " ") > 0, F.substring(c, F.instr(c, " ") + 1, 1 << 30))
     return text_before(rest, ":")
+
+
+def shop_time(text: Column | str) -> Column:
+    """The instant of a valid ``yyyy-MM-dd HH:mm:ss`` text on the shop's clock (UTC+08:00), else null."""
+    c = _col(text)
+    return F.when(c.rlike(DATE_TIME), F.concat(c, F.lit(SHOP_ZONE))).try_cast("timestamp")

@@ -255,3 +255,26 @@ paid AS (SELECT DISTINCT {_img('id')} AS id FROM ev WHERE event_type = 'UPDATE'
 SELECT create_date, count(*) AS orders, count(paid.id) AS paid, count(paid.id) / count(*) AS rate
 FROM ins LEFT JOIN paid USING (id) GROUP BY create_date
 """
+
+# Orders without a payment or cancellation up to their deadline, once the log has passed it.
+EXPIRED_ORDERS_SQL = "WITH e AS (SELECT DISTINCT ON (seq) * FROM change_log)" + _EVENTS.format(table="order_info") + f"""
+, due AS (
+  SELECT id AS order_id, user_id, amount, CAST(try_cast(expire_time || '+08' AS TIMESTAMPTZ) AS TIMESTAMP) AS expire_ts FROM (
+    SELECT {_img('id')} AS id, {_img('user_id')} AS user_id, {_money(_img('total_amount'))} AS amount,
+           {_img('expire_time')} AS expire_time,
+           row_number() OVER (PARTITION BY {_img('id')} ORDER BY seq DESC, row_pos DESC) AS rn
+    FROM ev WHERE event_type = 'INSERT'
+  ) WHERE rn = 1 AND id IS NOT NULL AND regexp_full_match(expire_time, '\\d{{4}}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+),
+settled AS (
+  SELECT {_img('id')} AS order_id, CAST(change_ts AS TIMESTAMP) AS settled_ts, true AS is_payment
+  FROM ev WHERE event_type = 'UPDATE' AND {_img('order_status')} = '1002'
+  UNION ALL
+  SELECT {_img('id', 'r.before')}, CAST(change_ts AS TIMESTAMP), false FROM ev WHERE event_type = 'DELETE'
+)
+SELECT order_id, user_id, amount, expire_ts,
+       (SELECT min(settled_ts) FROM settled s WHERE s.order_id = due.order_id AND is_payment) AS paid_ts
+FROM due
+WHERE expire_ts < (SELECT CAST(max(change_ts) AS TIMESTAMP) FROM change_log)
+  AND NOT EXISTS (SELECT 1 FROM settled s WHERE s.order_id = due.order_id AND settled_ts <= expire_ts)
+"""

@@ -20,6 +20,7 @@ from shopstream.streaming import counters as SN
 from shopstream.streaming import exports as SE
 from shopstream.streaming import dau as SD
 from shopstream.streaming import orders as SO
+from shopstream.streaming import payments as SP
 from shopstream.streaming import sales as SS
 from shopstream.streaming import windows as SW
 
@@ -60,6 +61,12 @@ def gmv_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return SO.read_hours(spark, hours_table)
 
 
+def expired_orders_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders not paid by their deadline, with the time of a late payment."""
+    out = run_dir(spark, "expired_orders_stream")
+    return SP.read_expired(spark, SP.run_payment_watch(spark, base_dir, out))
+
+
 def coupon_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alerts table as the streaming alert job leaves it."""
     out = run_dir(spark, "coupon_alert_stream")

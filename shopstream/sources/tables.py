@@ -17,6 +17,9 @@ WORD_LINES = "word_lines"
 KEYED_INTS = "keyed_ints"
 PROVINCES = "provinces"
 
+#: Most input that a micro-batch takes unless a job limits its files; a larger backlog becomes several batches.
+BATCH_BYTES = "64g"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -45,6 +48,8 @@ def stream_table(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         # A file source watches folders: a table stored as one file is read
         # from its folder, filtered to its name.
