@@ -18,7 +18,7 @@ KEYED_INTS = "keyed_ints"
 PROVINCES = "provinces"
 
 #: Most input that a micro-batch takes unless a job limits its files; a larger backlog becomes several batches.
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 << 30
 
 
 def table_path(base_dir: str, name: str) -> str:
