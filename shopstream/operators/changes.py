@@ -135,14 +135,22 @@ def flatten_changes(changes: DataFrame, distinct_entries: bool = True) -> DataFr
     return flat.dropDuplicates(["seq", "row_pos"]) if distinct_entries else flat
 
 
+FLAT_COLUMNS = ("seq", "row_pos", "topic", "change_ts")
+
+
 def as_messages(flat: DataFrame) -> DataFrame:
     """Flattened rows with ``after`` as a map of column name to value text."""
-    return flat.withColumn("after", image_map(F.col("after")))
+    return flat.select(*FLAT_COLUMNS, image_map(F.col("after")).alias("after"))
 
 
 def to_messages(flat: DataFrame) -> DataFrame:
-    """Flattened rows as JSON objects of strings, keyed by their topic."""
-    return flat.select("topic", "seq", "row_pos", F.to_json(image_map(F.col("after"))).alias("value"))
+    """Flattened rows as JSON objects of strings in ``value``, keyed by their topic."""
+    return flat.select(*FLAT_COLUMNS, F.to_json(image_map(F.col("after")), {"ignoreNullFields": "false"}).alias("value"))
+
+
+def from_messages(messages: DataFrame) -> DataFrame:
+    """The rows that :func:`to_messages` wrote, ``after`` as a map again."""
+    return messages.select(*FLAT_COLUMNS, F.from_json("value", "map<string,string>").alias("after"))
 
 
 def _latest(df: DataFrame, key: str, fields: Sequence[Column]) -> DataFrame:
@@ -227,9 +235,11 @@ def user_versions(changes: DataFrame) -> DataFrame:
     )
 
 
-def current_orders(changes: DataFrame) -> DataFrame:
-    """Current state of every order after all inserts, updates and deletes."""
-    events = table_events(changes, ORDER_TABLE)
+ORDER_STATE_COLUMNS = ("id", "user_id", "province_id", "order_status", "amount", "create_time", "operate_time", "seq")
+
+
+def latest_order_events(changes: DataFrame) -> DataFrame:
+    """Latest event of every order, deletes included: the state columns, ``row_pos`` and ``is_delete``."""
     fields = [
         F.col("is_delete"),
         _get("user_id").alias("user_id"),
@@ -239,11 +249,14 @@ def current_orders(changes: DataFrame) -> DataFrame:
         _get("create_time").alias("create_time"),
         _get("operate_time").alias("operate_time"),
         F.col("seq"),
+        F.col("row_pos"),
     ]
-    latest = _latest(events, "id", fields)
-    return latest.where(~F.col("is_delete")).select(
-        "id", "user_id", "province_id", "order_status", "amount", "create_time", "operate_time", "seq"
-    )
+    return _latest(table_events(changes, ORDER_TABLE), "id", fields)
+
+
+def current_orders(changes: DataFrame) -> DataFrame:
+    """Current state of every order after all inserts, updates and deletes."""
+    return latest_order_events(changes).where(~F.col("is_delete")).select(*ORDER_STATE_COLUMNS)
 
 
 ORDER_FIELDS = (

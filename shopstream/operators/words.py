@@ -32,7 +32,15 @@ def as_text_lines(counts: DataFrame) -> DataFrame:
 
 def write_text_lines(counts: DataFrame, path: str) -> None:
     """Write word counts as a text file of ``(word,cnt)`` lines."""
-    as_text_lines(counts).write.mode("errorifexists").text(path)
+    as_text_lines(counts).write.mode("errorifexists").option("lineSep", "\n").text(path)
+
+
+def from_text_lines(lines: DataFrame) -> DataFrame:
+    """Word counts from lines ``(word,cnt)``; a word can hold commas and brackets itself."""
+    parts = r"(?s)^\((.*),([0-9]+)\)\z"
+    return lines.select(
+        F.regexp_extract("value", parts, 1).alias("word"), F.regexp_extract("value", parts, 2).cast("bigint").alias("cnt")
+    )
 
 
 def keyed_int_average(pairs: DataFrame) -> DataFrame:

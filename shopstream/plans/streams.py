@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstream.operators import logs as L
 from shopstream.operators import search as Q
 from shopstream.session import run_dir
 from shopstream.streaming import alerts as SA
+from shopstream.streaming import changes as SH
 from shopstream.streaming import collector as SC
 from shopstream.streaming import counters as SN
 from shopstream.streaming import exports as SE
@@ -93,6 +95,33 @@ def collect_app_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     return SC.read_messages(spark, paths["topics"])
 
 
+def decode_launches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed launch records as the streaming decoder stores them; rejected posts go to a quarantine table."""
+    paths = SC.run_decoder(spark, base_dir, L.STARTUP, run_dir(spark, "decode_launches"))
+    return SC.read_decoded(spark, paths["rows"], L.LAUNCH_COLUMNS)
+
+
+def decode_actions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed action records as the streaming decoder stores them; rejected posts go to a quarantine table."""
+    paths = SC.run_decoder(spark, base_dir, L.EVENT, run_dir(spark, "decode_actions"))
+    return SC.read_decoded(spark, paths["rows"], L.ACTION_COLUMNS)
+
+
+def flatten_db_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One message per changed row, as published to the topics."""
+    return SH.read_messages(spark, SH.run_change_tables(spark, base_dir, run_dir(spark, "flatten_db_changes"), ["topics"]))
+
+
+def current_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current version of every user, as merged into the keyed user table."""
+    return SH.read_users(spark, SH.run_change_tables(spark, base_dir, run_dir(spark, "current_users"), ["users"]))
+
+
+def current_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current state of every order, as merged into the keyed orders table."""
+    return SH.read_orders(spark, SH.run_change_tables(spark, base_dir, run_dir(spark, "current_orders"), ["orders"]))
+
+
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts as the streaming count holds them after the last trigger."""
     out = run_dir(spark, "running_word_count")

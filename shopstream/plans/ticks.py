@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream.operators import late as LT
 from shopstream.operators import ticks as T
 from shopstream.operators import words as W
+from shopstream.session import run_dir
 from shopstream.sources.tables import KEYED_INTS, TICK_LINES, WORD_LINES, read_table
 
 
@@ -55,8 +56,10 @@ def late_tick_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def batch_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Word counts of the text, empty tokens kept."""
-    return W.count_words(W.batch_tokens(read_table(spark, base_dir, WORD_LINES, "line")))
+    """Word counts of the text, empty tokens kept, written as ``(word,cnt)`` lines and read back."""
+    path = run_dir(spark, "batch_word_count")
+    W.write_text_lines(W.count_words(W.batch_tokens(read_table(spark, base_dir, WORD_LINES, "line"))), path)
+    return W.from_text_lines(spark.read.option("lineSep", "\n").text(path))
 
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
