@@ -6,8 +6,6 @@ Reads select only the columns a job uses, so Parquet column pruning applies.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_POSTS = "log_posts"
@@ -31,6 +29,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file and not a folder, in whichever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isFile()
+
+
 def stream_table(
     spark: SparkSession,
     base_dir: str,
@@ -50,11 +54,11 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
-    if os.path.isfile(path):
+    if is_file(spark, path):
         # A file source watches folders: a table stored as one file is read
         # from its folder, filtered to its name.
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+        path, _, name = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
     df = reader.parquet(path)
     return df.select(*columns) if columns else df
 
