@@ -98,12 +98,12 @@ def image_map(image: Column) -> Column:
 def image_value(image: Column, name: str) -> Column:
     """The value of column ``name`` in a row image; a repeated name gives its last value.
 
-    Built from array functions that run in generated code (``reverse``,
-    ``array_position``, ``element_at``), one linear scan per field; a missing
-    name or a null image gives null.
+    Built from array functions that run in generated code, one linear scan per
+    field; fields read side by side share the reversed image.  A missing name
+    or a null image gives null.
     """
     pos = F.array_position(F.reverse(image.getField("name")), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.reverse(image), pos.cast("int")).getField("value"))
+    return F.get(F.reverse(image.getField("value")), (pos - 1).cast("int"))
 
 
 def explode_rows(entries: DataFrame, *keep: str, images: tuple[str, ...] = ("before", "after")) -> DataFrame:
@@ -162,15 +162,20 @@ def _get(name: str, image: str = "after") -> Column:
     return image_value(F.col(image), name)
 
 
+def topic_images(flat: DataFrame, topic: str, names: Sequence[str]) -> DataFrame:
+    """The named fields (``id`` among them) of every after-image of one topic with an id, and its place and time."""
+    rows = flat.where(F.col("topic") == topic).select(*[_get(n).alias(n) for n in names], "seq", "row_pos", "change_ts")
+    return rows.where(F.col("id").isNotNull())
+
+
+def latest_per_id(images: DataFrame) -> DataFrame:
+    """Per id, the image with the greatest ``(seq, row_pos)``."""
+    return _latest(images, "id", [F.col(c) for c in images.columns if c != "id"])
+
+
 def latest_images(flat: DataFrame, topic: str, names: Sequence[str]) -> DataFrame:
     """Latest after-image per non-null id of one topic, with ``seq`` and ``change_ts``."""
-    rows = flat.where(F.col("topic") == topic).withColumn("id", _get("id")).where(F.col("id").isNotNull())
-    fields = [_get(n).alias(n) for n in names if n != "id"] + [
-        F.col("seq"),
-        F.col("row_pos"),
-        F.col("change_ts"),
-    ]
-    return _latest(rows, "id", fields)
+    return latest_per_id(topic_images(flat, topic, names))
 
 
 USER_FIELDS = ("id", "login_name", "user_level", "birthday", "gender")

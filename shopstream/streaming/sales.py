@@ -68,27 +68,32 @@ SALE_SCHEMA = schema(
 )
 INDEX_SCHEMA = schema(("token", TEXT), ("order_detail_id", TEXT), ("dt", TEXT), ("day", TEXT))
 PAIR_PLACE = ("d_seq", "d_row_pos", "o_seq", "o_row_pos")
+USER_FIELDS = ("id", "gender", "user_level", "birthday")
+IMAGE_FIELDS = tuple(dict.fromkeys(S.ORDER_JOIN_FIELDS + S.LINE_FIELDS + USER_FIELDS))
 
 
-def images(flat: DataFrame, topic: str, names: tuple[str, ...]) -> DataFrame:
+def image_fields(changes: DataFrame) -> DataFrame:
+    """One row per changed order, line and user with the fields that sales need of any of them."""
+    flat = C.flatten_changes(changes, distinct_entries=False)
+    return flat.select(*C.FLAT_COLUMNS, *[C.image_value(F.col("after"), n).alias(n) for n in IMAGE_FIELDS])
+
+
+def images(rows: DataFrame, topic: str, names: tuple[str, ...]) -> DataFrame:
     """Rows of one topic with the named fields, their place in the change log, and hour and day of their commit."""
     hour = F.floor(F.unix_seconds("change_ts") / HOUR_SECONDS)
-    rows = flat.where(F.col("topic") == topic).select(
-        *[C.image_value(F.col("after"), n).alias(n) for n in names], "seq", "row_pos", "change_ts",
-        hour.alias("hour"), F.floor(hour / 24).alias("day"),
+    return rows.where((F.col("topic") == topic) & F.col("id").isNotNull()).select(
+        *names, "seq", "row_pos", "change_ts", hour.alias("hour"), F.floor(hour / 24).alias("day")
     )
-    return rows.where(F.col("id").isNotNull())
 
 
-def user_rows(flat: DataFrame) -> DataFrame:
-    users = images(flat, C.USER_TOPIC, ("id", "gender", "user_level", "birthday"))
+def user_rows(rows: DataFrame) -> DataFrame:
+    users = images(rows, C.USER_TOPIC, USER_FIELDS)
     return users.withColumnRenamed("gender", "user_gender").drop("change_ts", "hour", "day").withColumn(K.BUCKET, K.bucket("id"))
 
 
-def quarantine_rows(flat: DataFrame) -> DataFrame:
-    """Flattened order, line and user rows whose after-image has no id."""
-    bad = flat.where(F.col("after").isNull() | C.image_value(F.col("after"), "id").isNull())
-    return bad.select("seq", "row_pos", "topic", F.lit("no_id").alias("reason"))
+def quarantine_rows(rows: DataFrame) -> DataFrame:
+    """Changed orders, lines and users whose after-image has no id."""
+    return rows.where(F.col("id").isNull()).select("seq", "row_pos", "topic", F.lit("no_id").alias("reason"))
 
 
 def user_intervals(spark: SparkSession, table: str, buckets: list[int]) -> DataFrame:
@@ -144,10 +149,15 @@ def outdated_pairs(spark: SparkSession, pairs_table: str, users: DataFrame, batc
 
 def store_batch(spark: SparkSession, changes: DataFrame, paths: dict, batch_id: int, bound_s: int) -> None:
     """Take one batch of change entries into the stored tables; a replay rewrites only its own rows."""
-    flat = C.flatten_changes(changes, distinct_entries=False).persist()
-    users = user_rows(flat).persist()
-    orders, lines = images(flat, C.ORDER_TOPIC, S.ORDER_JOIN_FIELDS), images(flat, C.DETAIL_TOPIC, S.LINE_FIELDS)
-    K.write_version(quarantine_rows(flat), paths["quarantine"], batch_id)
+    store_rows(spark, image_fields(changes), paths, batch_id, bound_s)
+
+
+def store_rows(spark: SparkSession, rows: DataFrame, paths: dict, batch_id: int, bound_s: int) -> None:
+    """The same for the fields of a batch's images, which each of the tables reads."""
+    rows = rows.persist()
+    users = user_rows(rows).persist()
+    orders, lines = images(rows, C.ORDER_TOPIC, S.ORDER_JOIN_FIELDS), images(rows, C.DETAIL_TOPIC, S.LINE_FIELDS)
+    K.write_version(quarantine_rows(rows), paths["quarantine"], batch_id)
     K.write_version(users, paths["users"], batch_id, [K.BUCKET])
     K.write_version(orders, paths["orders"], batch_id, ["day"])
     K.write_version(lines, paths["lines"], batch_id, ["day"])
@@ -156,7 +166,7 @@ def store_batch(spark: SparkSession, changes: DataFrame, paths: dict, batch_id:
     K.write_version(pairs, paths["pairs"], batch_id, ["span"])
     outdated = outdated_pairs(spark, paths["pairs"], users, batch_id)
     store_sales(spark, pairs if outdated is None else pairs.unionByName(outdated), paths, batch_id)
-    for cached in (pairs, users, flat):
+    for cached in (pairs, users, rows):
         cached.unpersist()
 
 
@@ -182,9 +192,9 @@ def sale_job(spark: SparkSession, changes: DataFrame, out_dir: str, bound_s: int
     paths = {name: f"{out_dir}/{table}" for name, table in tables.items()}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, paths, batch_id, bound_s)
+        store_rows(spark, batch, paths, batch_id, bound_s)
 
-    run_batches(changes, handle, f"{out_dir}/checkpoint", "sale_detail_build")
+    run_batches(image_fields(changes), handle, f"{out_dir}/checkpoint", "sale_detail_build")
     return paths
 
 
