@@ -33,8 +33,9 @@ def matches(words: Column, keyword: str) -> Column:
 
 
 def search(sales: DataFrame, day: str, keyword: str) -> DataFrame:
-    """Hits of ``keyword`` among the sale rows of ``day``; ``tokens`` holds the words of their names."""
-    return sales.where((F.col("dt") == F.lit(day)) & matches(F.col("tokens"), keyword))
+    """Hits of ``keyword`` among the sale rows of ``day``, by the stored ``tokens`` of their names where there are any."""
+    words = F.col("tokens") if "tokens" in sales.columns else tokens("sku_name")
+    return sales.where((F.col("dt") == F.lit(day)) & matches(words, keyword))
 
 
 def word_reports(sales: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ import tempfile
 import pytest
 from pyspark.sql import types as T
 
+from shopstream.plans import sales, streams
 from shopstream.streaming import sales as SS
 from tests.test_sale_stream import SCHEMA, entry
 
 JOBS = [
     (SS, streams.sale_word_reports),
+    (SS, sales.search_page),
 ]
 
 
