@@ -12,42 +12,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.text import money, shop_time
-from shopstream.operators.changes import ORDER_TABLE, image_value, table_events
+from shopstream.operators.changes import ORDER_TABLE, ROWDATA, SHOP_DB, image_value
 
 PAID = "1002"
 
 
-def payment_facts(changes: DataFrame) -> DataFrame:
-    """Per order id: ``image`` (latest insert), ``paid_ts`` and ``cancelled_ts`` (earliest of each)."""
-    events = table_events(changes, ORDER_TABLE)
-
-    def value(name: str) -> Column:
-        return image_value(F.col("after"), name)
+def payment_events(changes: DataFrame) -> DataFrame:
+    """What each change says about an order: ``id, image, paid_ts, cancelled_ts`` and its ``change_ts``.
 
+    Entries about anything else keep one row without an id, for their time.
+    """
+    of_order = (F.col("entry_type") == ROWDATA) & (F.col("db") == SHOP_DB) & (F.col("table_name") == ORDER_TABLE)
+    entries = changes.select("seq", "change_ts", "event_type", F.when(of_order, F.col("rows")).alias("rows"))
+    rows = entries.select("seq", "change_ts", "event_type", F.posexplode_outer("rows").alias("row_pos", "row"))
+    fields = ("id", "user_id", "total_amount", "expire_time", "order_status")
+    values = rows.select(
+        "seq", "row_pos", "change_ts", "event_type",
+        *[image_value(F.col("row.after"), name).alias(name) for name in fields],
+        image_value(F.col("row.before"), "id").alias("old_id"),
+    )
     image = F.struct(
         "seq",
         "row_pos",
-        value("user_id").alias("user_id"),
-        money(value("total_amount")).alias("amount"),
-        shop_time(value("expire_time")).alias("expire_ts"),
+        "user_id",
+        money("total_amount").alias("amount"),
+        shop_time("expire_time").alias("expire_ts"),
     )
-    paid = (F.col("event_type") == "UPDATE") & (value("order_status") == PAID)
-    facts = events.select(
-        "id",
-        F.when(F.col("event_type") == "INSERT", image).alias("image"),
-        F.when(paid, F.col("change_ts")).alias("paid_ts"),
-        F.when(F.col("is_delete"), F.col("change_ts")).alias("cancelled_ts"),
+    event = F.col("event_type")
+    is_delete = event.eqNullSafe("DELETE")
+    return values.select(
+        F.when(is_delete, F.col("old_id")).otherwise(F.col("id")).alias("id"),
+        F.when(event == "INSERT", image).alias("image"),
+        F.when((event == "UPDATE") & (F.col("order_status") == PAID), F.col("change_ts")).alias("paid_ts"),
+        F.when(is_delete, F.col("change_ts")).alias("cancelled_ts"),
+        "change_ts",
     )
-    return merged_facts(facts.where("image is not null or paid_ts is not null or cancelled_ts is not null"))
 
 
-def merged_facts(facts: DataFrame) -> DataFrame:
-    """One row per order id from facts of several parts; ``parts`` counts them."""
+def merged_facts(facts: DataFrame, *extra: Column) -> DataFrame:
+    """One row per order id from facts of several parts; ``parts`` counts them, ``extra`` are more aggregates."""
     return facts.groupBy("id").agg(
         F.max("image").alias("image"),
         F.min("paid_ts").alias("paid_ts"),
         F.min("cancelled_ts").alias("cancelled_ts"),
         F.count(F.lit(1)).alias("parts"),
+        *extra,
     )
 
 

@@ -32,18 +32,26 @@ EXPIRED_SCHEMA = "order_id string, user_id string, amount decimal(18,2), expire_
 
 def watch_payments(spark: SparkSession, changes: DataFrame, root: str, batch_id: int) -> None:
     """Carry a batch of change entries into the tables under ``root``; a repeated batch replaces what it wrote."""
+    take_events(spark, P.payment_events(changes), root, batch_id)
+
+
+def take_events(spark: SparkSession, events: DataFrame, root: str, batch_id: int) -> None:
+    """The same for the payment events of a batch, which are read once."""
 
     def stored(name: str, schema: str) -> DataFrame:
         return K.read_versions(spark, f"{root}/{name}", T.StructType.fromDDL(schema)).where(F.col(K.BATCH) < batch_id)
 
     before = stored("clock", CLOCK_SCHEMA).agg(F.max("clock")).head()[0]
-    latest = changes.agg(F.max(F.unix_micros("change_ts"))).head()[0]
+    merged = P.merged_facts(events, F.max("change_ts").alias("latest")).persist()
+    latest = merged.agg(F.max(F.unix_micros("latest"))).head()[0]
     times = [t for t in (before, latest) if t is not None]
     if not times:
+        merged.unpersist()
         return
     clock = max(times)
 
-    fresh = P.payment_facts(changes).withColumn(K.BUCKET, K.bucket("id")).persist()
+    says = F.col("image").isNotNull() | F.col("paid_ts").isNotNull() | F.col("cancelled_ts").isNotNull()
+    fresh = merged.where(F.col("id").isNotNull() & says).drop("latest").withColumn(K.BUCKET, K.bucket("id"))
     passed = F.col("day").between((before or clock) // DAY_MICROS, clock // DAY_MICROS) & (F.col("due") < clock)
     due = stored("deadlines", DEADLINE_SCHEMA).where(passed & (F.col("due") >= (before or clock)))
     touched = fresh.select("id", K.BUCKET).union(due.select("id", K.bucket("id"))).distinct().persist()
@@ -55,13 +63,13 @@ def watch_payments(spark: SparkSession, changes: DataFrame, root: str, batch_id:
 
     # Only an order known before can have been reported, and so need a row that withdraws it.
     expired = P.is_expired(F.timestamp_micros(F.lit(clock)))
-    merged = K.read_versions(spark, f"{root}/facts", T.StructType.fromDDL(FACTS_SCHEMA)).where(F.col(K.BATCH) == batch_id)
-    rows = P.order_deadlines(merged.where(expired | (F.col("parts") > 1)), expired.alias("expired"), K.BUCKET)
+    written = K.read_versions(spark, f"{root}/facts", T.StructType.fromDDL(FACTS_SCHEMA)).where(F.col(K.BATCH) == batch_id)
+    rows = P.order_deadlines(written.where(expired | (F.col("parts") > 1)), expired.alias("expired"), K.BUCKET)
     K.write_version(rows, f"{root}/expired", batch_id, [K.BUCKET])
     dated = fresh.select("id", F.unix_micros("image.expire_ts").alias("due")).where(F.col("due") >= clock)
     K.write_version(dated.withColumn("day", F.expr(f"cast(due div {DAY_MICROS} as int)")), f"{root}/deadlines", batch_id, ["day"])
     K.write_version(spark.range(1).select(F.lit(clock).alias("clock")), f"{root}/clock", batch_id)
-    fresh.unpersist()
+    merged.unpersist()
 
 
 def read_expired(spark: SparkSession, root: str) -> DataFrame:
@@ -76,9 +84,7 @@ def run_payment_watch(spark: SparkSession, base_dir: str, out_dir: str, max_file
     root = f"{out_dir}/payments"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        watch_payments(spark, batch, root, batch_id)
-        batch.unpersist()
+        take_events(spark, batch, root, batch_id)
 
-    run_batches(changes, handle, f"{out_dir}/checkpoint", "expired_orders_stream")
+    run_batches(P.payment_events(changes), handle, f"{out_dir}/checkpoint", "expired_orders_stream")
     return root
