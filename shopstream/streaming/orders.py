@@ -1,7 +1,8 @@
 """Streaming order load and hourly revenue kept up to date.
 
-Each micro-batch of change entries is routed and flattened; the latest order
-image per id is masked, dated and written as a new version of the orders
+Change entries are routed, flattened and reduced to the fields of orders while
+they are read, so that a micro-batch never holds whole row images; the latest
+order image per id is masked, dated and written as a new version of the orders
 table (partitioned by creation date).
 
 Hourly revenue is kept up to date by signed changes.  A narrow ledger, bucketed
@@ -100,10 +101,18 @@ def stored_hours(spark: SparkSession, table: str, dates: list[str], before: int)
     return latest_hours(K.read_versions(spark, table, HOUR_SCHEMA).where(days & (F.col(K.BATCH) < before)))
 
 
+def order_images(changes: DataFrame) -> DataFrame:
+    """The order fields of every inserted order."""
+    return C.topic_images(C.flatten_changes(changes, distinct_entries=False), C.ORDER_TOPIC, C.ORDER_FIELDS)
+
+
 def upsert_orders(spark: SparkSession, changes: DataFrame, orders_table: str, hours_table: str | None, batch_id: int) -> None:
-    flat = C.flatten_changes(changes, distinct_entries=False)
-    latest = C.latest_images(flat, C.ORDER_TOPIC, C.ORDER_FIELDS)
-    shaped = C.shape_orders(latest, "row_pos").withColumn("day", F.col("create_date")).persist()
+    """Carry a batch of change entries into the orders table, and into the hourly totals if there are any."""
+    upsert_images(spark, order_images(changes), orders_table, hours_table, batch_id)
+
+
+def upsert_images(spark: SparkSession, images: DataFrame, orders_table: str, hours_table: str | None, batch_id: int) -> None:
+    shaped = C.shape_orders(C.latest_per_id(images), "row_pos").withColumn("day", F.col("create_date")).persist()
     K.write_version(shaped, orders_table, batch_id, ["day"])
     if hours_table is not None:
         upsert_hours(spark, shaped, f"{hours_table}_ledger", hours_table, batch_id)
@@ -112,11 +121,9 @@ def upsert_orders(spark: SparkSession, changes: DataFrame, orders_table: str, ho
 
 def order_job(spark: SparkSession, changes: DataFrame, orders_table: str, hours_table: str | None, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        upsert_orders(spark, batch, orders_table, hours_table, batch_id)
-        batch.unpersist()
+        upsert_images(spark, batch, orders_table, hours_table, batch_id)
 
-    return run_batches(changes, handle, checkpoint, "order_stream")
+    return run_batches(order_images(changes), handle, checkpoint, "order_stream")
 
 
 def read_orders(spark: SparkSession, table: str) -> DataFrame:

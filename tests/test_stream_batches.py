@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import types as T
 
 from shopstream.plans import sales, streams
+from shopstream.streaming import orders as SO
 from shopstream.streaming import payments as SP
 from shopstream.streaming import sales as SS
 from tests.test_sale_stream import SCHEMA, entry
@@ -14,6 +15,7 @@ JOBS = [
     (SS, streams.sale_word_reports),
     (SS, sales.search_page),
     (SP, streams.expired_orders_stream),
+    (SO, streams.gmv_hourly_stream),
 ]
 
 
