@@ -15,6 +15,7 @@ JOBS = [
     (SS, streams.sale_word_reports),
     (SS, sales.search_page),
     (SP, streams.expired_orders_stream),
+    (SO, streams.order_stream_load),
     (SO, streams.gmv_hourly_stream),
 ]
 
