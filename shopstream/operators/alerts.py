@@ -72,12 +72,6 @@ def coupon_abuse_daily(actions: DataFrame, offset_hours: float = SHOP_OFFSET_HOU
     )
 
 
-def windowed(actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Each action once per sliding window that holds it (``window_start``)."""
-    slim = actions.select("mid", "uid", "evid", "itemid", "ts", "seq")
-    return slim.withColumn("window_start", F.explode(sliding_starts("ts", size_ms, slide_ms)))
-
-
 def near_candidates(actions: DataFrame, size_ms: int = WINDOW_MS, min_users: int = MIN_USERS) -> DataFrame:
     """The actions that can belong to an alerting window of length ``size_ms``.
 
@@ -104,25 +98,36 @@ def near_candidates(actions: DataFrame, size_ms: int = WINDOW_MS, min_users: int
     return actions.withColumn("_bucket", bucket).join(covered.withColumnRenamed("bucket", "_bucket"), ["mid", "_bucket"], "left_semi").drop("_bucket")
 
 
-def alert_windows(actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
-    """Alerting ``(mid, window)`` groups of sliding event-time windows.
+def judged_windows(
+    actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS, *extra: Column
+) -> DataFrame:
+    """Sliding event-time windows ``(mid, window)`` near a possible alert, and whether they are ``alerting``.
 
     Actions far from any possible alert are dropped first
     (:func:`near_candidates`), so only the remaining ones are copied into
-    their ``size / slide`` windows and checked, in one aggregation.
+    their ``size / slide`` windows and checked, in one aggregation.  ``extra``
+    are more aggregates over the actions of a window.
     """
-    rows = windowed(near_candidates(actions, size_ms), size_ms, slide_ms)
+    rows = near_candidates(actions, size_ms).withColumn("window_start", F.explode(sliding_starts("ts", size_ms, slide_ms)))
     groups = rows.groupBy("mid", "window_start").agg(
         F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("uid")))).alias("uids"),
         F.sort_array(F.collect_set(F.when(_is_coupon(), F.col("itemid")))).alias("item_ids"),
         F.bool_or(F.col("evid").eqNullSafe(CLICK)).alias("_clicked"),
         F.collect_set(F.struct("ts", "seq", "evid")).alias("_ev"),
+        *extra,
     )
-    out = groups.where((F.size("uids") >= MIN_USERS) & ~F.col("_clicked"))
-    end = F.col("window_start") + size_ms
-    return out.select(
-        "mid", "window_start", end.alias("window_end"), "uids", "item_ids",
-        F.transform(F.sort_array("_ev"), lambda x: x["evid"]).alias("events"), end.alias("ts"),
+    return groups.select(
+        "*",
+        ((F.size("uids") >= MIN_USERS) & ~F.col("_clicked")).alias("alerting"),
+        (F.col("window_start") + size_ms).alias("window_end"),
+        F.transform(F.sort_array("_ev"), lambda x: x["evid"]).alias("events"),
+    ).drop("_clicked", "_ev")
+
+
+def alert_windows(actions: DataFrame, size_ms: int = WINDOW_MS, slide_ms: int = SLIDE_MS) -> DataFrame:
+    """Alerting ``(mid, window)`` groups of sliding event-time windows."""
+    return judged_windows(actions, size_ms, slide_ms).where("alerting").select(
+        "mid", "window_start", "window_end", "uids", "item_ids", "events", F.col("window_end").alias("ts")
     )
 
 

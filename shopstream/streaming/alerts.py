@@ -56,44 +56,34 @@ def check_batch(spark: SparkSession, actions: DataFrame, paths: dict, batch_id:
                 size_ms: int = AL.WINDOW_MS, slide_ms: int = AL.SLIDE_MS) -> None:
     store, windows_t, alerts_t = paths["actions"], paths["windows"], paths["alerts"]
     K.write_version(actions.withColumn("day", _day(F.col("ts"))), store, batch_id, ["day"])
-    touched = AL.windowed(actions, size_ms, slide_ms).select("mid", "window_start").distinct().persist()
-    days = sorted({r[0] for r in touched.select(_day(F.col("window_start"))).distinct().collect()}
-                  | {r[0] for r in touched.select(_day(F.col("window_start") + size_ms - 1)).distinct().collect()})
-    if days:
-        stored = K.read_versions(spark, store, ACTION_SCHEMA).where(
-            F.col("day").isin(days) & (F.col(K.BATCH) <= batch_id)
-        )
-        # Coupon accounts per bucket only grow as actions arrive, so a touched
-        # window that cannot alert now never alerted before: only candidate
-        # windows are checked and written.
-        near = AL.near_candidates(stored.join(touched.select("mid").distinct(), "mid", "left_semi"), size_ms)
-        rows = AL.windowed(near, size_ms, slide_ms).join(touched, ["mid", "window_start"], "left_semi").persist()
-        alerting = AL.coupon_abuse(rows, ["mid", "window_start"])
-        candidates = rows.select("mid", "window_start").distinct()
-        checked = candidates.join(alerting, ["mid", "window_start"], "left").select(
-            "mid", "window_start", (F.col("window_start") + size_ms).alias("window_end"),
-            F.col("uids").isNotNull().alias("alerting"), "uids", "item_ids", "events",
-            _day(F.col("window_start") + size_ms).alias("day"),
-        )
-        K.write_version(checked, windows_t, batch_id, ["day"])
-        # Windows and alerts are both partitioned by the day of the window
-        # end, so all windows of one alert id share a partition.
-        ids = checked.select(AL.alert_id(F.col("mid"), F.col("window_end")).alias("alert_id"), "mid", "day").distinct()
-        wdays = [r[0] for r in ids.select("day").distinct().collect()]
-        current = K.latest(
-            K.read_versions(spark, windows_t, WINDOW_SCHEMA).where(
-                F.col("day").isin(wdays) & (F.col(K.BATCH) <= batch_id)
-            ),
-            ["mid", "window_start"],
-        ).withColumn("alert_id", AL.alert_id(F.col("mid"), F.col("window_end")))
-        live = AL.throttle(current.where("alerting").join(ids.select("alert_id"), "alert_id", "left_semi"))
-        out = ids.join(live.drop("mid"), "alert_id", "left").select(
-            "alert_id", "mid", "window_end", "uids", "item_ids", "events",
-            F.col("window_end").isNotNull().alias("alerting"), "day",
-        )
-        K.write_version(out, alerts_t, batch_id, ["day"])
-        rows.unpersist()
-    touched.unpersist()
+    stored = K.read_versions(spark, store, ACTION_SCHEMA).where(F.col(K.BATCH) <= batch_id)
+    is_new = F.col(K.BATCH) == batch_id
+    fresh = stored.where(is_new)
+    # The windows of an action begin and end less than their length away from it.
+    reach = F.array(_day(F.col("ts") - size_ms), _day(F.col("ts") + size_ms))
+    days = K.values_of(fresh.select(F.explode(reach).alias("day")), "day")
+    if not days:
+        return
+    # Coupon accounts per bucket only grow as actions arrive, so a window that
+    # cannot alert now never alerted before: only windows near a possible
+    # alert are checked, and of those the ones with a new action are written.
+    known = stored.where(F.col("day").isin(days)).join(fresh.select("mid").distinct(), "mid", "left_semi")
+    judged = AL.judged_windows(known, size_ms, slide_ms, F.bool_or(is_new).alias("touched")).where("touched")
+    evidence = [F.when(F.col("alerting"), F.col(c)).alias(c) for c in ("uids", "item_ids", "events")]
+    checked = judged.select("mid", "window_start", "window_end", "alerting", *evidence, _day(F.col("window_end")).alias("day"))
+    K.write_version(checked, windows_t, batch_id, ["day"])
+    # Windows and alerts are both partitioned by the day of the window
+    # end, so all windows of one alert id share a partition.
+    windows = K.read_versions(spark, windows_t, WINDOW_SCHEMA).where(F.col(K.BATCH) <= batch_id)
+    windows = windows.withColumn("alert_id", AL.alert_id(F.col("mid"), F.col("window_end")))
+    ids = windows.where(is_new).select("alert_id", "mid", "day").distinct()
+    current = K.latest(windows.where(F.col("day").isin(K.values_of(windows.where(is_new), "day"))), ["mid", "window_start"])
+    live = AL.throttle(current.where("alerting").join(ids.select("alert_id"), "alert_id", "left_semi"))
+    out = ids.join(live.drop("mid"), "alert_id", "left").select(
+        "alert_id", "mid", "window_end", "uids", "item_ids", "events",
+        F.col("window_end").isNotNull().alias("alerting"), "day",
+    )
+    K.write_version(out, alerts_t, batch_id, ["day"])
 
 
 def alert_job(spark: SparkSession, posts: DataFrame, out_dir: str):
